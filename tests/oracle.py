@@ -19,24 +19,32 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, digits)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits)
+        return str(v.quantize(decimal.Decimal("0.01"))) if v == v.quantize(decimal.Decimal("0.01")) else str(v)
     if isinstance(v, (dt.date, dt.datetime)):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    # Floats are left out of the sort key so that tiny differences in them do
+    # not reorder rows; the remaining columns identify each row.
+    return tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
+    return a == b
 
 
 def rows_of_spark(df, columns):
@@ -50,10 +58,10 @@ def rows_of_duck(con, sql, columns):
     return [tuple(r[i] for i in idx) for r in rel.fetchall()]
 
 
-def assert_same_rows(spark_df, con, sql, ignore=("ingestion_timestamp",), digits=6):
+def assert_same_rows(spark_df, con, sql, ignore=("ingestion_timestamp",), rel=1e-9):
     columns = [c for c in spark_df.columns if c not in ignore]
-    got = sorted((tuple(_norm(v, digits) for v in r) for r in rows_of_spark(spark_df, columns)), key=_key)
-    want = sorted((tuple(_norm(v, digits) for v in r) for r in rows_of_duck(con, sql, columns)), key=_key)
+    got = sorted((tuple(_norm(v) for v in r) for r in rows_of_spark(spark_df, columns)), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in rows_of_duck(con, sql, columns)), key=_key)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} duckdb {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"first differing row:\n spark  {a}\n duckdb {b}"
+        assert all(_close(x, y, rel) for x, y in zip(a, b)), f"first differing row:\n spark  {a}\n duckdb {b}"

@@ -1,30 +1,19 @@
-"""Silver and gold builds against their DuckDB statements, on the regular
-and the odd data (nulls, repeated rows, repeated keys)."""
+"""Every job that has a DuckDB statement of its result, checked against it on
+the regular data and on the odd data (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
 
 import pytest
 
-from starloom.plans import layers
-from starloom.plans.reference_sql import statement
+from starloom.jobs import JOBS
+from starloom.plans.reference_sql import available, statement
 from tests.oracle import assert_same_rows, duck
 
-JOBS = {
-    "silver_customers": layers.silver_customers_table,
-    "silver_products": layers.silver_products_table,
-    "silver_dates": layers.silver_dates_table,
-    "silver_orders": layers.silver_orders_table,
-    "silver_order_items": layers.silver_order_items_table,
-    "silver_payments": layers.silver_payments_table,
-    "gold_dim_customers": layers.gold_dim_customers_table,
-    "gold_dim_products": layers.gold_dim_products_table,
-    "gold_dim_dates": layers.gold_dim_dates_table,
-    "gold_fact_orders": layers.gold_fact_orders_table,
-}
+STATED = [name for name in available() if name in JOBS]
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", ["sf_small", "odd_dir"])
-def test_layer_matches_statement(spark, request, name, data):
+def test_job_matches_statement(spark, request, name, data):
     source = request.getfixturevalue(data)
     assert_same_rows(JOBS[name](spark, source), duck(source), statement(name))
