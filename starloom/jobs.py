@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import audits, customers, estimates, layers, sales
+from starloom.plans import audits, bronze, customers, estimates, exports, incremental, layers, pipeline, sales
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -25,6 +25,13 @@ JOBS: dict[str, Job] = {
     "gold_dim_dates": layers.gold_dim_dates_table,
     "gold_fact_orders": layers.gold_fact_orders_table,
     "gold_fact_orders_clean_drops": layers.gold_fact_orders_clean_drops_table,
+    "gold_fact_orders_incremental": incremental.gold_fact_orders_incremental,
+    "gold_fact_orders_backfill": incremental.gold_fact_orders_backfill,
+    "gold_fact_late_catchup": incremental.gold_fact_late_catchup,
+    "bronze_dimension_load": bronze.bronze_dimension_load,
+    "bronze_fact_load": bronze.bronze_fact_load,
+    "raw_to_gold_run": pipeline.raw_to_gold_run,
+    "drop_export_csv": exports.drop_export_csv,
     "calendar_build": audits.calendar_build,
     "silver_key_tests": audits.silver_key_tests,
     "quarantine_orders": audits.quarantine_orders,

@@ -100,15 +100,15 @@ def scan_csv_drops(spark: SparkSession, drops_dir: str, entity: Entity) -> DataF
     return typed(raw, entity)
 
 
-def write_csv_drops(df: DataFrame, out_dir: str, columns: list[str]) -> None:
+def write_csv_drops(df: DataFrame, out_dir: str, columns: list[str]) -> bool:
     """Write each source_file's rows as one headered CSV drop.
 
     Drops land as ``out_dir/source_file=<drop name>/part-*.csv`` in one job;
     a rerun replaces the drops it writes and leaves the others, and empty
-    input writes nothing.
+    input writes nothing. Returns whether anything was written.
     """
     if df.isEmpty():
-        return
+        return False
     (
         df.select(*columns, "source_file")
         .repartition("source_file")
@@ -118,6 +118,7 @@ def write_csv_drops(df: DataFrame, out_dir: str, columns: list[str]) -> None:
         .partitionBy("source_file")
         .csv(out_dir)
     )
+    return True
 
 
 def read_csv_drop_folder(spark: SparkSession, out_dir: str, entity: Entity) -> DataFrame:

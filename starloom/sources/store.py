@@ -57,13 +57,29 @@ class TableStore:
         Rows are counted by an observation during the write itself, so the
         data is computed once.
         """
+        return int(self.write_observed(df, layer, name, {}, partition_by)["rows"])
+
+    def write_observed(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        metrics: dict,
+        partition_by: tuple[str, ...] = (),
+    ) -> dict:
+        """Publish df as the table's new version, computing ``metrics``
+        (name -> aggregate Column over df's rows) in the same pass. The row
+        count is always included as ``rows``."""
         version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        obs = Observation(f"metrics_{uuid.uuid4().hex}")
+        aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in metrics.items()]
+        observed = df.observe(obs, *aggs)
+        keep = [c for c in df.columns if not c.startswith("_observed_")]
+        writer = observed.select(*keep).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.location(layer, name)}/{version}")
-        return int(obs.get["rows"])
+        return dict(obs.get)
 
     def write_unless_empty(self, df: DataFrame, layer: str, name: str) -> int:
         """Replace the table unless df has no rows; then the old one stays."""
