@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import audits, bronze, customers, estimates, exports, incremental, layers, pipeline, sales
+from starloom.plans import audits, baskets, bronze, customers, estimates, exports, incremental, layers, models, pipeline, sales
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -58,6 +58,14 @@ JOBS: dict[str, Job] = {
     "repeat_purchase_rate": customers.repeat_purchase_rate,
     "rfm_scores": customers.rfm_scores,
     "join_to_first_order": customers.join_to_first_order,
+    "customer_identity_resolution": customers.customer_identity_resolution,
+    "basket_pair_counts": baskets.basket_pair_counts,
+    "frequent_itemsets": baskets.frequent_itemsets,
+    "association_rules": baskets.association_rules,
+    "customer_segments_kmeans": models.customer_segments_kmeans,
+    "customer_churn_model": models.customer_churn_model,
+    "product_recommendations": models.product_recommendations,
+    "product_demand_forecast": models.product_demand_forecast,
     "daily_revenue": sales.daily_revenue,
     "product_sales_daily": sales.product_sales_daily,
     "category_month_over_month": sales.category_month_over_month,

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import shared_dir
+
 
 def count_strictly_below(
     df: DataFrame,
@@ -31,6 +33,10 @@ def count_strictly_below(
     sign = -1 if descending else 1
     keyed = df.withColumn("_rank_value", F.col(value).cast("double") * F.lit(sign))
     counts = keyed.where(F.col("_rank_value").isNotNull()).groupBy("_rank_value").agg(F.count(F.lit(1)).alias("_n"))
+    # The distinct values are read twice (quantiles, then counts); keep them
+    # in the shared checkpoint folder rather than recompute the input.
+    shared_dir(df.sparkSession)
+    counts = counts.checkpoint()
     probabilities = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(counts.approxQuantile("_rank_value", probabilities, 0.001))) if buckets > 1 else []
     bucket = F.lit(0)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.contracts import MONEY_SUM
 from starloom.functions.columns import month_text
+from starloom.operators.graph import connected_components, star_edges
 from starloom.operators.ranking import count_strictly_below, running_totals
 from starloom.plans.silver import Silver, valid_orders
 
@@ -231,3 +232,30 @@ def join_to_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("_days").cast("int").alias("max_days"),
         F.count(F.when(F.col("_days") < 0, 1)).alias("before_join"),
     )
+
+
+def identity_links(customers: DataFrame) -> DataFrame:
+    """Star edges between customers sharing a trimmed email (not 'na'), or a
+    normalised full name (not 'na') with the same join date."""
+    email = F.trim(F.col("email"))
+    email_key = F.when(F.col("email").isNotNull() & (email != "na"), email)
+    name = F.lower(F.trim(F.regexp_replace(F.col("full_name"), " +", " ")))
+    name_key = F.when(
+        F.col("full_name").isNotNull() & (name != "na") & F.col("join_date").isNotNull(),
+        F.concat_ws("\u0001", name, F.col("join_date").cast("string")),
+    )
+    return star_edges(customers, "customer_id", email_key).unionByName(
+        star_edges(customers, "customer_id", name_key)
+    )
+
+
+def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group silver customers that are one person, linked transitively by a
+    shared email or by the same name and join date: cluster_id is the least
+    customer id of the cluster."""
+    customers = Silver(spark, source_dir).customers.select("customer_id", "email", "full_name", "join_date")
+    labels = connected_components(customers, "customer_id", identity_links(customers))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        "customer_id", F.col("component").alias("cluster_id"), "cluster_size"
+    )
