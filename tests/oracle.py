@@ -34,9 +34,9 @@ def _norm(v):
 
 
 def _key(row):
-    # Floats are left out of the sort key so that tiny differences in them do
-    # not reorder rows; the remaining columns identify each row.
-    return tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    # Floats enter the sort key rounded, so that last-digit differences
+    # between the engines do not reorder rows.
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def _close(a, b, rel: float) -> bool:
