@@ -29,7 +29,9 @@ def frequent_itemset_counts(basket_df: DataFrame, min_count: int) -> DataFrame:
     total = basket_df.count()
     if total == 0:
         return basket_df.sparkSession.createDataFrame([], "items array<bigint>, count bigint")
-    support = min_count / total
+    # Half a basket below the threshold, so that rounding inside FP-growth
+    # cannot lift its own cut-off above min_count; the filter below is exact.
+    support = (min_count - 0.5) / total
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(basket_df)
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("count")).where(
         F.col("count") >= min_count
