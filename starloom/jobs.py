@@ -59,6 +59,7 @@ JOBS: dict[str, Job] = {
     "rfm_scores": customers.rfm_scores,
     "join_to_first_order": customers.join_to_first_order,
     "customer_identity_resolution": customers.customer_identity_resolution,
+    "order_amount_outliers": customers.order_amount_outliers,
     "basket_pair_counts": baskets.basket_pair_counts,
     "frequent_itemsets": baskets.frequent_itemsets,
     "association_rules": baskets.association_rules,

@@ -20,6 +20,7 @@ from starloom.functions.columns import month_text
 from starloom.operators.graph import connected_components, star_edges
 from starloom.operators.ranking import count_strictly_below, running_totals
 from starloom.plans.silver import Silver, valid_orders
+from starloom.session import shared_dir
 
 AS_OF = "2024-12-31"
 
@@ -197,6 +198,9 @@ def rfm_scores(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> Data
             F.sum("total_amount").cast(MONEY_SUM).alias("monetary"),
         )
     )
+    # Three ranks read the per-customer table; compute it once.
+    shared_dir(spark)
+    per_customer = per_customer.checkpoint()
     ranked = count_strictly_below(per_customer, "recency_days", "_r_worse", descending=True, total_out="_n")
     ranked = count_strictly_below(ranked, "frequency", "_f_worse")
     scored = count_strictly_below(ranked, "monetary", "_m_worse")
@@ -259,3 +263,39 @@ def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFr
     return labels.join(sizes, "component").select(
         "customer_id", F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def amount_outliers(orders: DataFrame, min_orders: int = 5, threshold: float = 5.0) -> DataFrame:
+    """Orders whose total is far from the customer's usual order by a robust
+    rule: with m the median of the customer's totals and d the median of
+    |total - m|, an order is an outlier when d > 0 and |total - m| > 5 d.
+
+    Medians are exact (the mean of the two middle values for an even count).
+    Spark's exact percentile keeps one counter per distinct total of a
+    customer, so even a shared account costs memory by its distinct amounts,
+    not by its number of orders.
+    """
+    per = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile(F.col("total_amount").cast("double"), 0.5).alias("median_total")
+    ).where(F.col("_n") >= min_orders)
+    dev = orders.join(per, "customer_id").withColumn(
+        "_abs", F.abs(F.col("total_amount").cast("double") - F.col("median_total"))
+    )
+    spread = dev.groupBy("customer_id").agg(F.percentile("_abs", 0.5).alias("_d"))
+    return (
+        dev.join(spread, "customer_id")
+        .where((F.col("_d") > 0) & (F.col("_abs") > F.lit(threshold) * F.col("_d")))
+        .select(
+            "order_id",
+            "customer_id",
+            "total_amount",
+            "median_total",
+            (F.col("_abs") / F.col("_d")).alias("deviation"),
+        )
+    )
+
+
+def order_amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid orders far from their customer's usual total (customers with at
+    least five valid orders)."""
+    return amount_outliers(_valid(spark, source_dir))
