@@ -56,6 +56,13 @@ def line_total(quantity: str | Column, unit_price: str | Column) -> Column:
     return F.round(product, 2).try_cast(MONEY)
 
 
+def derive_line_total(item_total: str | Column, quantity: str | Column, unit_price: str | Column) -> Column:
+    """A supplied line total is kept unless it is NULL or 0; then the exact
+    quantity x unit price is used. Negative totals pass through."""
+    supplied = _col(item_total).try_cast(MONEY)
+    return F.when(supplied.isNull() | (supplied == 0), line_total(quantity, unit_price)).otherwise(supplied)
+
+
 def title_case(c: str | Column) -> Column:
     """Upper-case a letter at the start or after a space, lower-case the rest.
     Only spaces start a word, so o'NEIL gives O'neil and mARY-jane Mary-jane."""

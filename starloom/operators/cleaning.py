@@ -72,6 +72,18 @@ def keep_latest(
     return df.withColumn("_survivor_rank", F.row_number().over(w)).where("_survivor_rank = 1").drop("_survivor_rank")
 
 
+def survivor_rank(tie_order: Iterable[str], source_file: str = "source_file") -> Column:
+    """A struct whose minimum over a key's rows picks the same survivor as
+    ``keep_latest``: newest batch date first, then ``tie_order`` ascending
+    with NULLs last, then source_file. Usable in any aggregate, including a
+    streaming one whose state keeps only the current minimum per key."""
+    day = F.datediff(batch_date(source_file), F.lit("1970-01-01").cast("date"))
+    fields = [day.isNull().alias("_r0"), (-day).alias("_r1")]
+    for i, c in enumerate(list(tie_order) + [source_file]):
+        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
+    return F.struct(*fields)
+
+
 def cast_with_default(df: DataFrame, casts: Mapping[str, tuple[T.DataType, object]]) -> DataFrame:
     """Cast measures, replacing NULL (and values that do not fit) with a default."""
     return df.withColumns(

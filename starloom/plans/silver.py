@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import contracts as C
-from starloom.functions.columns import line_total, money, name_parts, strict_date
+from starloom.functions.columns import derive_line_total, money, name_parts, strict_date
 from starloom.operators.cleaning import add_lineage, conform, ensure_columns, fill_nulls_by_type, keep_latest
 from starloom.sources.drops import read_drops
 
@@ -68,9 +68,10 @@ SILVER_COLUMNS = {
 }
 
 
-def _prepare(raw: DataFrame, entity: C.Entity) -> DataFrame:
-    """Raw columns plus source_file, NULLs filled, one survivor per key."""
-    cols = [c for c in entity.column_names if c in raw.columns] + ["source_file"]
+def _prepare(raw: DataFrame, entity: C.Entity, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Raw columns (and ``carry`` columns present) plus source_file, NULLs
+    filled, one survivor per key."""
+    cols = [c for c in entity.column_names + list(carry) if c in raw.columns] + ["source_file"]
     filled = fill_nulls_by_type(raw.select(*cols), exclude=entity.no_fill + ("source_file",))
     return keep_latest(filled, [entity.key], [c for c in entity.tie_order if c in filled.columns])
 
@@ -127,8 +128,10 @@ def silver_orders(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFram
 def silver_order_items(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
     """Unit price as money and the exact line total quantity x price."""
     drift = {"quantity": (T.IntegerType(), 0), "price": (T.DoubleType(), 0.0)}
-    df = _prepare(ensure_columns(raw, drift), C.ORDER_ITEMS)
-    df = df.withColumns({"price": money("price")}).withColumn("item_total", line_total("quantity", "price"))
+    df = _prepare(ensure_columns(raw, drift), C.ORDER_ITEMS, carry=("item_total",))
+    # A supplied line total (filled to 0 when NULL) is kept unless it is 0.
+    supplied = F.col("item_total") if "item_total" in df.columns else F.lit(None)
+    df = df.withColumns({"price": money("price")}).withColumn("item_total", derive_line_total(supplied, "quantity", "price"))
     return _finish(df, C.ORDER_ITEMS, run_at)
 
 

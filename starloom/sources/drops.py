@@ -100,20 +100,23 @@ def scan_csv_drops(spark: SparkSession, drops_dir: str, entity: Entity) -> DataF
     return typed(raw, entity)
 
 
-def write_csv_drops(df: DataFrame, out_dir: str, columns: list[str]) -> bool:
+def write_csv_drops(df: DataFrame, out_dir: str, columns: list[str], max_rows_per_file: int = 5_000_000) -> bool:
     """Write each source_file's rows as one headered CSV drop.
 
-    Drops land as ``out_dir/source_file=<drop name>/part-*.csv`` in one job;
-    a rerun replaces the drops it writes and leaves the others, and empty
-    input writes nothing. Returns whether anything was written.
+    Drops land as ``out_dir/source_file=<drop name>/part-*.csv`` in one job
+    with no shuffle: every task writes the drops it holds, so a very large
+    drop is written by many tasks in parallel and split into files of at most
+    ``max_rows_per_file`` rows. A rerun replaces the drops it writes and
+    leaves the others, and empty input writes nothing. Returns whether
+    anything was written.
     """
     if df.isEmpty():
         return False
     (
         df.select(*columns, "source_file")
-        .repartition("source_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", str(max_rows_per_file))
         .options(**CSV_OPTIONS)
         .partitionBy("source_file")
         .csv(out_dir)

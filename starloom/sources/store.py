@@ -1,5 +1,14 @@
 """Parquet tables by layer and name, published atomically.
 
+Two layouts:
+
+* versioned tables (``write``/``read``), described below, for tables that
+  are rebuilt whole;
+* partitioned tables (``write_partitioned``/``replace_partitions``), for
+  large tables that change a few partitions per run, such as the order fact
+  by order month; see ``replace_partitions``.
+
+
 Each write of a table lands in a new version folder; Spark's commit writes the
 folder's ``_SUCCESS`` marker last, and readers take the newest version that
 has one. So a failed or stopped write leaves the previous table in place, a
@@ -16,6 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import shared_dir
 from starloom.sources import fs
 
 VERSION_PREFIX = "version-"
@@ -81,6 +91,59 @@ class TableStore:
         writer.parquet(f"{self.location(layer, name)}/{version}")
         return dict(obs.get)
 
+    def partitioned_location(self, layer: str, name: str) -> str:
+        return f"{self.location(layer, name)}/partitioned"
+
+    def read_partitioned(self, layer: str, name: str) -> DataFrame | None:
+        """The partitioned table, or None when it was never written."""
+        path = self.partitioned_location(layer, name)
+        if not fs.exists(self.spark, f"{path}/_SUCCESS"):
+            return None
+        return self.spark.read.parquet(path)
+
+    def write_partitioned(self, df: DataFrame, layer: str, name: str, by: str) -> int:
+        """Replace the whole partitioned table; returns rows written."""
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        (
+            df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(by)
+            .parquet(self.partitioned_location(layer, name))
+        )
+        return int(obs.get["rows"])
+
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, by: str, partitions: list) -> int:
+        """Replace exactly the listed partitions (values of ``by``) with the
+        rows of df; other partitions stay as they are.
+
+        df must hold the complete new contents of every listed partition. It
+        is checkpointed to the shared folder first, so it may be computed
+        from the table it replaces. Spark writes the new partitions aside and
+        swaps each one in at job commit, after every task has succeeded, so a
+        failed run leaves the table as it was; the cost of a run follows the
+        partitions it touches, not the table's size. A listed partition left
+        without rows is replaced by an empty one.
+        """
+        shared_dir(self.spark)
+        staged = df.checkpoint()
+        filled = {r[0] for r in staged.select(by).distinct().collect()}
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        (
+            staged.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(by)
+            .parquet(self.partitioned_location(layer, name))
+        )
+        emptied = [v for v in partitions if v not in filled]
+        if emptied:
+            empty = staged.drop(by).limit(0)
+            for value in emptied:
+                label = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+                empty.write.mode("overwrite").parquet(f"{self.partitioned_location(layer, name)}/{by}={label}")
+        return int(obs.get["rows"])
+
     def write_unless_empty(self, df: DataFrame, layer: str, name: str) -> int:
         """Replace the table unless df has no rows; then the old one stays."""
         if df.isEmpty():

@@ -10,17 +10,15 @@ current output.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom import contracts as C
 from starloom.functions.columns import batch_date, strict_date
-from starloom.operators.cleaning import add_lineage, fill_nulls_by_type, keep_latest
+from starloom.operators.cleaning import add_lineage, fill_nulls_by_type, survivor_rank
 from starloom.operators.quality import quarantine
 from starloom.plans.silver import silver_orders
-from starloom.sources.store import TableStore
+from starloom.session import run_time
 from starloom.streaming.source import BatchLog, batch_date_ts, drop_stream, run_to_end
 
 
@@ -36,8 +34,6 @@ def _start(stream: DataFrame, checkpoint: str, fn, name: str):
 
 # --- conformed orders kept current -------------------------------------------
 
-ORDER_STATE = ("state", "order_survivors")
-
 
 def run_orders_upsert(
     spark: SparkSession,
@@ -48,28 +44,43 @@ def run_orders_upsert(
 ) -> DataFrame:
     """Upsert each micro-batch of order drops into the conformed order table.
 
-    The stored state keeps, per order id, the surviving raw row (after the
-    NULL fill) with its source_file. A batch's rows and the stored survivors
-    are ranked together by the silver survivor order (newest batch date, then
-    order date, customer, total and source_file), so the result equals the
-    batch silver build whatever the micro-batch boundaries, and a replayed
-    batch changes nothing.
+    The survivor of each order id is a streaming aggregate: the minimum of
+    the silver survivor rank (newest batch date, then order date, customer,
+    total and source_file, after the NULL fill). Spark's state store keeps
+    one current survivor per order id in the checkpoint, and each micro-batch
+    emits only the order ids it updated; those are appended to a change log
+    keyed by batch id. The table is the latest change of every order id,
+    conformed as silver does, so it equals the batch silver build whatever
+    the micro-batch boundaries, stops and restarts.
     """
-    store = TableStore(spark, f"{work_dir}/tables")
     cols = C.ORDERS.column_names + ["source_file"]
+    filled = fill_nulls_by_type(drop_stream(spark, drops_dir, C.ORDERS, max_files_per_trigger).select(*cols), exclude=("source_file",))
+    survivors = filled.groupBy("order_id").agg(
+        F.min(F.struct(survivor_rank(C.ORDERS.tie_order).alias("rank"), F.struct(*cols).alias("row"))).alias("best")
+    )
+    changes = BatchLog(spark, f"{work_dir}/changes")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = fill_nulls_by_type(batch.select(*cols), exclude=("source_file",))
-        stored = store.read_or_none(*ORDER_STATE)
-        merged = incoming if stored is None else stored.unionByName(incoming)
-        store.write(keep_latest(merged, ["order_id"], C.ORDERS.tie_order), *ORDER_STATE)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        changes.write(batch.select(F.col("best.row").alias("row")), batch_id)
 
-    query = _start(drop_stream(spark, drops_dir, C.ORDERS, max_files_per_trigger), f"{work_dir}/checkpoint", upsert, "orders_upsert")
+    query = (
+        survivors.writeStream.queryName("orders_upsert")
+        .outputMode("update")
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .foreachBatch(append)
+        .start()
+    )
     run_to_end(query, stop_after_batches)
-    state = store.read_or_none(*ORDER_STATE)
-    if state is None:
-        return spark.createDataFrame([], "order_id bigint, order_date date, customer_id bigint, total_amount decimal(18,2), ingestion_timestamp timestamp, source_table string")
-    return silver_orders(state, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    log = changes.read()
+    if log is None:
+        return spark.createDataFrame(
+            [],
+            "order_id bigint, order_date date, customer_id bigint, total_amount decimal(18,2), "
+            "ingestion_timestamp timestamp, source_table string",
+        )
+    current = log.groupBy(F.col("row.order_id").alias("_id")).agg(F.max_by("row", "batch_id").alias("row")).select("row.*")
+    return silver_orders(current, run_time())
 
 
 # --- repeated order lines filtered out ----------------------------------------

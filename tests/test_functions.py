@@ -150,3 +150,16 @@ def test_survivor_choice_ignores_partitioning(spark, sf_small):
     shuffled = raw.repartition(7, F.rand(3)).sortWithinPartitions(F.rand(5))
     again = sorted(map(str, silver_orders(shuffled).drop("ingestion_timestamp").collect()))
     assert once == again
+
+
+def test_supplied_line_totals_are_kept_unless_null_or_zero(spark):
+    raw = spark.createDataFrame(
+        [
+            (1, 1, 1, 3, 2.5, None, "order_items_2024-01-01.csv"),
+            (2, 1, 1, 3, 2.5, 0.0, "order_items_2024-01-01.csv"),
+            (3, 1, 1, 3, 2.5, 9.99, "order_items_2024-01-01.csv"),
+        ],
+        "order_item_id bigint, order_id bigint, product_id bigint, quantity int, price double, item_total double, source_file string",
+    )
+    got = {r["order_item_id"]: r["item_total"] for r in silver_order_items(raw).collect()}
+    assert got == {1: Decimal("7.50"), 2: Decimal("7.50"), 3: Decimal("9.99")}

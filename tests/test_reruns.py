@@ -12,6 +12,7 @@ from starloom.plans.incremental import (
     build_fact,
     load_fact_after_watermark,
     load_fact_touched_since,
+    read_fact,
     touched_orders,
 )
 from starloom.plans.pipeline import raw_to_gold
@@ -26,33 +27,33 @@ def test_watermark_merge_rerun_changes_nothing(spark, sf_small, scratch_dir):
     store = TableStore(spark, scratch_dir)
     load_fact_after_watermark(spark, sf_small, store, through=FIRST_LOAD_THROUGH)
     load_fact_after_watermark(spark, sf_small, store)
-    once = _rows(store.read(*FACT))
+    once = _rows(read_fact(store))
     load_fact_after_watermark(spark, sf_small, store)
-    assert _rows(store.read(*FACT)) == once
+    assert _rows(read_fact(store)) == once
 
 
 def test_backfill_twice_equals_once(spark, sf_small, scratch_dir):
     store = TableStore(spark, scratch_dir)
     load_fact_after_watermark(spark, sf_small, store)
     backfill_fact_range(spark, sf_small, store, *BACKFILL_RANGE)
-    once = _rows(store.read(*FACT))
+    once = _rows(read_fact(store))
     backfill_fact_range(spark, sf_small, store, *BACKFILL_RANGE)
-    assert _rows(store.read(*FACT)) == once
+    assert _rows(read_fact(store)) == once
 
 
 def test_catch_up_reaches_the_full_build(spark, sf_small, scratch_dir):
     store = TableStore(spark, scratch_dir)
     load_fact_touched_since(spark, sf_small, store, through=FIRST_LOAD_THROUGH)
     load_fact_touched_since(spark, sf_small, store)
-    caught_up = _rows(store.read(*FACT))
+    caught_up = _rows(read_fact(store))
     load_fact_touched_since(spark, sf_small, store)
-    assert _rows(store.read(*FACT)) == caught_up
+    assert _rows(read_fact(store)) == caught_up
     full = TableStore(spark, f"{scratch_dir}/full")
     build_fact(spark, sf_small, full)
     touched = touched_orders(spark, sf_small, dt.date.fromisoformat(FIRST_LOAD_THROUGH))
     # Touched orders carry exactly the rows of a full build over all drops.
-    got = _rows(store.read(*FACT).join(touched, "order_id", "left_semi"))
-    want = _rows(full.read(*FACT).join(touched, "order_id", "left_semi"))
+    got = _rows(read_fact(store).join(touched, "order_id", "left_semi"))
+    want = _rows(read_fact(full).join(touched, "order_id", "left_semi"))
     assert got == want and len(got) > 0
 
 
@@ -61,11 +62,14 @@ def test_second_pipeline_run_writes_the_same(spark, sf_small, scratch_dir):
     first, tests = raw_to_gold(spark, sf_small, store)
     assert len(first) == 16
     assert tests.count() == 12
-    tables = {(layer, name): _rows(store.read(layer, name)) for layer, name, _ in first}
+    def table(layer, name):
+        return read_fact(store) if (layer, name) == FACT else store.read(layer, name)
+
+    tables = {(layer, name): _rows(table(layer, name)) for layer, name, _ in first}
     second, _ = raw_to_gold(spark, sf_small, store)
     assert second == first
     for layer, name, _ in second:
-        assert _rows(store.read(layer, name)) == tables[(layer, name)], (layer, name)
+        assert _rows(table(layer, name)) == tables[(layer, name)], (layer, name)
 
 
 def test_csv_drops_round_trip(spark, odd_dir, scratch_dir):

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans.incremental import high_watermark, replace_groups
+from starloom.operators.merge import filter_after_watermark, high_watermark, replace_groups
 from starloom.sources.store import TableStore
 
 
@@ -51,5 +51,28 @@ def test_watermark_and_floor(spark):
     empty = spark.createDataFrame([(None,)], "d date")
     assert high_watermark(empty, "d") == dt.date(1900, 1, 1)
     rows = spark.createDataFrame([(dt.date(2024, 2, 1),), (dt.date(2024, 3, 1),), (dt.date(2024, 3, 2),), (None,)], "d date")
-    later = rows.where(F.col("d") > F.lit(high_watermark(dates, "d"))).collect()
+    later = filter_after_watermark(rows, dates, "d").collect()
     assert [r.d for r in later] == [dt.date(2024, 3, 2)]
+    everything = filter_after_watermark(rows, None, "d").count()
+    assert everything == 3
+
+
+def test_replace_partitions_touches_only_listed_months(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    rows = spark.createDataFrame([(1, "2024-01"), (2, "2024-02"), (3, "2024-03")], "k int, m string")
+    store.write_partitioned(rows, "gold", "fact", "m")
+    # Order 1 moves from January to February; March is not listed and stays.
+    new = spark.createDataFrame([(1, "2024-02"), (2, "2024-02")], "k int, m string")
+    store.replace_partitions(new, "gold", "fact", "m", ["2024-01", "2024-02"])
+    got = sorted((r.k, r.m) for r in store.read_partitioned("gold", "fact").collect())
+    assert got == [(1, "2024-02"), (2, "2024-02"), (3, "2024-03")]
+
+
+def test_failed_partition_replace_leaves_the_table(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    rows = spark.createDataFrame([(1, "2024-01"), (2, "2024-02")], "k int, m string")
+    store.write_partitioned(rows, "gold", "fact", "m")
+    broken = rows.withColumn("k", F.when(F.col("k") == 2, F.raise_error(F.lit("stop"))).otherwise(F.col("k")))
+    with pytest.raises(Exception):
+        store.replace_partitions(broken, "gold", "fact", "m", ["2024-01", "2024-02"])
+    assert sorted((r.k, r.m) for r in store.read_partitioned("gold", "fact").collect()) == [(1, "2024-01"), (2, "2024-02")]
