@@ -65,6 +65,7 @@ JOBS: dict[str, Job] = {
     "association_rules": baskets.association_rules,
     "customer_segments_kmeans": models.customer_segments_kmeans,
     "customer_churn_model": models.customer_churn_model,
+    "churn_model_evaluation": models.churn_model_evaluation,
     "product_recommendations": models.product_recommendations,
     "product_demand_forecast": models.product_demand_forecast,
     "daily_revenue": sales.daily_revenue,

@@ -14,6 +14,7 @@ F1 = "orders_2024-01-01.csv"
 
 
 def _silver(spark, orders, items, payments):
+    # Made-up shop rows for the test: one product, one customer, one day.
     o = silver_orders(spark.createDataFrame(orders, "order_id bigint, order_date string, customer_id bigint, total_amount double, source_file string"))
     i = silver_order_items(spark.createDataFrame(items, "order_item_id bigint, order_id bigint, product_id bigint, quantity int, price double, source_file string"))
     p = silver_payments(spark.createDataFrame(payments, "payment_id bigint, order_id bigint, payment_date string, payment_amount double, source_file string"))
