@@ -82,12 +82,11 @@ def _finish(df: DataFrame, entity: C.Entity, run_at: dt.datetime | None) -> Data
 
 def silver_customers(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
     """Names split and title-cased, email lower-cased, join date parsed."""
-    if "customer_name" in raw.columns:
-        df = _prepare(raw, C.CUSTOMERS)
+    df = _prepare(raw, C.CUSTOMERS)
+    if "customer_name" in df.columns:
         first, last, full = name_parts(F.col("customer_name"))
     else:
         # Schema drift: without a name column the name parts stay NULL.
-        df = _prepare(raw, C.CUSTOMERS)
         first = last = full = F.lit(None).cast("string")
     df = df.withColumns(
         {

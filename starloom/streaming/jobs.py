@@ -10,6 +10,8 @@ current output.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -164,6 +166,7 @@ def run_daily_revenue_watermark(
     counted = BatchLog(spark, f"{work_dir}/counted")
     late = BatchLog(spark, f"{work_dir}/late")
     marks = BatchLog(spark, f"{work_dir}/watermarks")
+    finals = BatchLog(spark, f"{work_dir}/final_days")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(
@@ -197,6 +200,16 @@ def run_daily_revenue_watermark(
         new_max = usable.agg(F.max("event")).first()[0]
         best = max([d for d in (prior_max, new_max) if d is not None], default=None)
         marks.write(spark.createDataFrame([(best,)], "max_event date"), batch_id)
+        # Days the watermark passed in this batch can no longer change.
+        if best is not None:
+            upto = best - dt.timedelta(days=lateness_days)
+            since = prior_max - dt.timedelta(days=lateness_days) if prior_max is not None else None
+            window = F.col("order_date") < F.lit(upto)
+            if since is not None:
+                window = window & (F.col("order_date") >= F.lit(since))
+            rows = counted.read(before=batch_id + 1)
+            if rows is not None:
+                finals.write(_daily(rows.where(window)), batch_id)
 
     stream = drop_stream(spark, drops_dir, C.ORDERS, max_files_per_trigger)
     query = _start(stream, f"{work_dir}/checkpoint", process, "daily_revenue_watermark")
@@ -204,19 +217,20 @@ def run_daily_revenue_watermark(
     rows = counted.read()
     if rows is None:
         return spark.createDataFrame([], "order_date date, orders bigint, revenue decimal(38,2)")
+    return _daily(rows)
+
+
+def _daily(rows: DataFrame) -> DataFrame:
     return rows.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders"), F.sum(F.col("total_amount").cast(C.MONEY)).cast(C.MONEY_SUM).alias("revenue")
     )
 
 
 def final_days(spark: SparkSession, work_dir: str) -> DataFrame | None:
-    """Days the watermark has passed: their revenue can no longer change."""
-    marks = BatchLog(spark, f"{work_dir}/watermarks").read()
-    rows = BatchLog(spark, f"{work_dir}/counted").read()
-    if marks is None or rows is None:
-        return None
-    watermark = marks.agg(F.date_sub(F.max("max_event"), LATENESS_DAYS)).first()[0]
-    return rows.where(F.col("order_date") < F.lit(watermark))
+    """Daily revenue of the days the watermark has passed, as finalised by
+    the batches that passed them; these rows no longer change."""
+    done = BatchLog(spark, f"{work_dir}/final_days").read()
+    return None if done is None else done.drop("batch_id")
 
 
 # --- payments matched to orders within 30 days --------------------------------
