@@ -26,7 +26,9 @@ def strict_date(c: str | Column) -> Column:
     """Parse text strictly as yyyy-MM-dd; anything else, such as 'Na',
     '2024-02-30' or '2024/01/05', gives NULL. A date column passes through."""
     c = _col(c)
-    return F.when(c.rlike(DAY_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    # The pattern admits exactly four, two and two digits; the cast then
+    # rejects impossible days such as 2024-02-30.
+    return F.when(c.rlike(DAY_PATTERN), c.try_cast("date"))
 
 
 def is_bad_date(c: str | Column) -> Column:

@@ -28,7 +28,9 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame, max_roun
 
     Each round moves every node's label to the least label among itself and
     its neighbours (a grouped minimum, combined map-side, so a hub with many
-    neighbours is no hotter than any other node). Rounds repeat until no
+    neighbours is no hotter than any other node), then to its label's own
+    label (pointer jumping), so a chain of n links settles in about log n
+    rounds rather than n. Rounds repeat until no
     label changes; each round's labels are checkpointed to the shared folder
     so the plan stays short however many rounds the graph needs. Returns
     (node, component).
@@ -39,7 +41,12 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame, max_roun
     labels = nodes.select(F.col(node).alias("v")).distinct().withColumn("c", F.col("v")).checkpoint()
     for _ in range(max_rounds):
         offered = both.join(labels, both["dst"] == labels["v"]).select(F.col("src").alias("v"), "c")
-        fresh = labels.unionByName(offered).groupBy("v").agg(F.min("c").alias("c")).checkpoint()
+        lowest = labels.unionByName(offered).groupBy("v").agg(F.min("c").alias("c")).checkpoint()
+        # Pointer jumping: also take the label of one's label, so labels
+        # travel twice as far per round.
+        their = lowest.select(F.col("v").alias("_via"), F.col("c").alias("_c2"))
+        jumped = lowest.join(their, lowest["c"] == their["_via"], "left")
+        fresh = jumped.select("v", F.least("c", F.coalesce("_c2", "c")).alias("c")).checkpoint()
         changed = fresh.join(labels.withColumnRenamed("c", "old"), "v").where(F.col("c") != F.col("old")).limit(1).count()
         labels = fresh
         if changed == 0:
