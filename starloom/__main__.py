@@ -14,7 +14,7 @@ def main(argv: list[str]) -> int:
         print("usage: python -m starloom <job> <source_dir> [rows]")
         print("jobs: " + ", ".join(sorted(JOBS)))
         return 2
-    spark = SparkSession.builder.appName(f"starloom-{argv[0]}").getOrCreate()
+    spark = SparkSession.builder.appName(f"starloom-{argv[0]}").config("spark.ui.enabled", "false").getOrCreate()
     df = JOBS[argv[0]](spark, argv[1])
     df.show(int(argv[2]) if len(argv) > 2 else 20, truncate=False)
     return 0
