@@ -23,34 +23,55 @@ def star_edges(df: DataFrame, node: str, key: F.Column) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, node: str, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Label every node with the least node of its component.
 
-    Each round moves every node's label to the least label among itself and
-    its neighbours (a grouped minimum, combined map-side, so a hub with many
-    neighbours is no hotter than any other node), then to its label's own
-    label (pointer jumping), so a chain of n links settles in about log n
-    rounds rather than n. Rounds repeat until no
-    label changes; each round's labels are checkpointed to the shared folder
-    so the plan stays short however many rounds the graph needs. Returns
-    (node, component).
+    Alternates the two star operations until the edges no longer change: the
+    large star links each node's greater neighbours to its least neighbour,
+    the small star its smaller ones. The edges end as one star per component,
+    after a number of rounds that grows with the square of the logarithm of
+    the longest chain, so there is no limit on rounds. Minimums are combined
+    before the shuffle, and every round is checkpointed to the shared folder,
+    which keeps the plan short and survives lost executors. Returns (node,
+    component); edges with a NULL end link nothing.
     """
     shared_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("v")).distinct().withColumn("c", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["dst"] == labels["v"]).select(F.col("src").alias("v"), "c")
-        lowest = labels.unionByName(offered).groupBy("v").agg(F.min("c").alias("c")).checkpoint()
-        # Pointer jumping: also take the label of one's label, so labels
-        # travel twice as far per round.
-        their = lowest.select(F.col("v").alias("_via"), F.col("c").alias("_c2"))
-        jumped = lowest.join(their, lowest["c"] == their["_via"], "left")
-        fresh = jumped.select("v", F.least("c", F.coalesce("_c2", "c")).alias("c")).checkpoint()
-        changed = fresh.join(labels.withColumnRenamed("c", "old"), "v").where(F.col("c") != F.col("old")).limit(1).count()
-        labels = fresh
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select(F.col("v").alias(node), F.col("c").alias("component"))
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct()
+        .checkpoint()
+    )
+    seen = None
+    while (state := _fingerprint(links)) != seen:
+        seen = state
+        links = _small_star(_large_star(links)).checkpoint()
+    roots = links.select(F.col("src").alias(node), F.col("dst").alias("_root"))
+    return (
+        nodes.select(node).distinct().join(roots, node, "left").select(node, F.coalesce("_root", node).alias("component"))
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of links, whatever their order."""
+    mixed = F.xxhash64("src", "dst").cast("decimal(38,0)")
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(mixed)).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_least"))
+    return (
+        both.where(F.col("dst") > F.col("src"))
+        .join(least, "src")
+        .select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("src").agg(F.min("dst").alias("_least"))
+    moved = links.join(least, "src").where(F.col("dst") != F.col("_least"))
+    return moved.select(F.col("dst").alias("src"), F.col("_least").alias("dst")).unionByName(
+        least.select("src", F.col("_least").alias("dst"))
+    ).distinct()
