@@ -3,8 +3,8 @@
 A corpus has about as many n-grams as words, far too many for a row each.
 Tasks therefore pack the keys they find into fragments: ranges of the global
 key order, holding a few million keys each however large the corpus. Each
-fragment is then matched on its own with NumPy, and only keys that several
-owners share become rows.
+fragment is then matched on its own with NumPy. What is found goes back to the
+owners packed in the same way, so only owners become rows, never single keys.
 
 A packed row holds, for one fragment, the keys (their low bytes), the
 positions where they start, and runs of keys with the same owner. An owner is
@@ -13,12 +13,13 @@ two 64-bit numbers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from starloom.llm.words import pack_keys, unpack_keys
+from starloom.llm.words import mix, pack_keys, unpack_keys
 
 PACKED = "fragment int, keys binary, positions binary, owner binary, mark binary, runs binary"
 #: Keys a fragment holds on average, and keys a task packs at a time.
@@ -49,29 +50,33 @@ def pack(elements: Iterator[Elements], fragments: int, width: int = 8) -> Iterat
 
 def _packed(held: list[Elements], fragments: int, width: int) -> pa.RecordBatch:
     keys = np.concatenate([e[2] for e in held])
-    positions = np.concatenate([e[3] for e in held]).astype(np.int32)
-    source = np.repeat(np.arange(len(held)), [len(e[2]) for e in held])
+    positions = np.concatenate([e[3] for e in held])
+    sizes = [len(e[2]) for e in held]
+    owners, marks = (np.repeat(np.array([e[k] for e in held], np.int64), sizes) for k in (0, 1))
     # The high bits choose the fragment, the low bytes are stored.
-    fragment = (keys >> np.uint64(40)) % np.uint64(fragments)
-    order = np.argsort(fragment.astype(np.uint16 if fragments <= 65536 else np.uint64), kind="stable")
-    fragment, keys, positions, source = fragment[order], keys[order], positions[order], source[order]
-    owners = np.array([e[0] for e in held], np.int64)
-    marks = np.array([e[1] for e in held], np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(fragment)) + 1).tolist(), len(keys)]
-    columns: list[list] = [[] for _ in range(6)]
+    return _dealt((keys >> np.uint64(40)) % np.uint64(fragments), keys, positions, owners, marks, width)
+
+
+def _dealt(fragment, keys, positions, owners, marks, width: int) -> pa.RecordBatch:
+    """A row for each fragment; entries keep their order within it."""
+    order = np.argsort(fragment.astype(np.uint16 if fragment.max(initial=0) < 65536 else np.uint64), kind="stable")
+    fragment, keys, positions, owners, marks = (x[order] for x in (fragment, keys, positions.astype(np.int32), owners, marks))
+    cuts = [*np.flatnonzero(np.diff(fragment, prepend=fragment[:1] + 1)).tolist(), len(keys)]
+    rows = []
     for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-        part = source[start:end]
-        first = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1])
-        row = (
-            int(fragment[start]),
-            pack_keys(keys[start:end], width),
-            np.diff(positions[start:end], prepend=np.int32(0)).astype("<i4").tobytes(),
-            owners[part[first]].astype("<i8").tobytes(),
-            marks[part[first]].astype("<i8").tobytes(),
-            np.diff(np.append(first, len(part))).astype("<i4").tobytes(),
+        own, mark = owners[start:end], marks[start:end]
+        first = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (mark[1:] != mark[:-1])))
+        rows.append(
+            (
+                int(fragment[start]),
+                pack_keys(keys[start:end], width),
+                np.diff(positions[start:end], prepend=np.int32(0)).astype("<i4").tobytes(),
+                own[first].astype("<i8").tobytes(),
+                mark[first].astype("<i8").tobytes(),
+                np.diff(np.append(first, len(own))).astype("<i4").tobytes(),
+            )
         )
-        for column, value in zip(columns, row, strict=True):
-            column.append(value)
+    columns = [*zip(*rows, strict=True)] or [()] * 6
     types = [pa.int32(), *[pa.binary()] * 5]
     names = ["fragment", "keys", "positions", "owner", "mark", "runs"]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
@@ -108,12 +113,30 @@ def shared_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, starts
 
 
-def by_owner(owners: np.ndarray, marks: np.ndarray, values: list[np.ndarray], names: list[str]) -> pa.Table:
-    """One row for each owner and mark, with the lists of its values."""
+def to_owners(owners: np.ndarray, marks: np.ndarray, keys: np.ndarray, positions: np.ndarray, fragments: int) -> pa.Table:
+    """Pack entries again, for the fragments of their owners."""
+    order = np.lexsort((marks, owners))
+    owners, marks = owners[order], marks[order]
+    fragment = mix(owners.view(np.uint64)) % np.uint64(fragments)
+    return pa.Table.from_batches([_dealt(fragment, keys[order].view(np.uint64), positions[order], owners, marks, 8)])
+
+
+def _by_owner(table: pa.Table) -> pa.Table:
+    keys, positions, owners, marks = unpack(table)
     order = np.lexsort((marks, owners))
     owners, marks = owners[order], marks[order]
-    change = (owners[1:] != owners[:-1]) | (marks[1:] != marks[:-1])
-    first = np.flatnonzero(np.append(True, change)) if len(order) else order
+    first = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]) | (marks[1:] != marks[:-1])))
     offsets = pa.array(np.append(first, len(order)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(v[order])) for v in values]
-    return pa.table([pa.array(owners[first]), pa.array(marks[first]), *lists], names=["owner", "mark", *names])
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(v[order])) for v in (keys.view(np.int64), positions)]
+    return pa.table([pa.array(owners[first]), pa.array(marks[first]), *lists], names=["owner", "mark", "keys", "positions"])
+
+
+def match(packed: DataFrame, matched: Callable[[pa.Table, int], pa.Table], fragments: int) -> DataFrame:
+    """Apply ``matched`` to each fragment and bring what it returns, packed by
+    ``to_owners``, together: (owner, mark, keys, positions), one row each."""
+
+    def run(table: pa.Table) -> pa.Table:
+        return matched(table, fragments)
+
+    found = packed.groupBy("fragment").applyInArrow(run, PACKED)
+    return found.groupBy("fragment").applyInArrow(_by_owner, "owner bigint, mark bigint, keys array<bigint>, positions array<bigint>")

@@ -80,9 +80,9 @@ def _packed_sets(n: int, count: int):
     return run
 
 
-def _shared_grams(table: pa.Table) -> pa.Table:
-    """Per class, the fragment's n-grams that other classes have too, and in
-    how many classes each occurs."""
+def _shared_grams(table: pa.Table, count: int) -> pa.Table:
+    """For the classes: the fragment's n-grams that other classes have too, and
+    in how many classes each occurs."""
     keys, _, classes, sizes = fragments.unpack(table, _WIDTH)
     number = np.uint64(table["fragment"][0].as_py())
     order, _ = fragments.shared_groups(keys)
@@ -96,8 +96,7 @@ def _shared_grams(table: pa.Table) -> pa.Table:
     _, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
     frequency = counts[inverse]
     keep = frequency > 1
-    grams = (keys[keep] | (number << np.uint64(40))).astype(np.int64)
-    return fragments.by_owner(classes[keep], sizes[keep], [grams, frequency[keep].astype(np.int64)], ["grams", "frequency"])
+    return fragments.to_owners(classes[keep], sizes[keep], keys[keep] | (number << np.uint64(40)), frequency[keep], count)
 
 
 def _least_overlap(size: F.Column, percent: int) -> F.Column:
@@ -146,15 +145,17 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
         .checkpoint()
     )
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    packed = texts.select("text").mapInArrow(_packed_sets(n, fragments.fragment_count(total)), fragments.PACKED)
-    found = packed.groupBy("fragment").applyInArrow(
-        _shared_grams, "owner bigint, mark bigint, grams array<bigint>, frequency array<bigint>"
-    )
-    ordered = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("frequency", "grams"))))
+    count = fragments.fragment_count(total)
+    packed = texts.select("text").mapInArrow(_packed_sets(n, count), fragments.PACKED)
+    found = fragments.match(packed, _shared_grams, count)
     shared = (
-        found.groupBy(F.col("owner").alias("class"), F.col("mark").cast("int").alias("size"))
-        .agg(ordered.alias("grams"))
+        found.select(
+            F.col("owner").alias("class"),
+            F.col("mark").cast("int").alias("size"),
+            F.arrays_zip(F.col("positions").alias("frequency"), F.col("keys").alias("grams")).alias("grams"),
+        )
         .where(F.size("grams") >= _least_overlap(F.col("size"), percent))
+        .withColumn("grams", F.array_sort("grams"))
         .checkpoint()
     )
     listed = _listed(shared, percent).checkpoint()

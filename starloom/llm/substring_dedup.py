@@ -26,7 +26,6 @@ from starloom.llm.words import ngram_hashes, text_values, word_hashes
 #: Every difference modulo 7 is one of two members of the cover.
 PERIOD = 7
 COVER = (0, 1, 3)
-_POSITIONS = "owner bigint, mark bigint, positions array<int>"
 
 
 def _anchors(window: int, count: int):
@@ -58,6 +57,8 @@ def _windows(window: int, count: int):
                     batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist(), text_values(batch["text"]), batch["positions"], strict=True
                 )
                 for doc, mark, text, anchors in rows:
+                    if not anchors.is_valid:
+                        continue
                     hashes = word_hashes(text)
                     last = len(hashes) - window
                     around = np.zeros(len(hashes) + PERIOD, bool)
@@ -72,19 +73,19 @@ def _windows(window: int, count: int):
     return run
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
+def _shared_anchors(table: pa.Table, count: int) -> pa.Table:
     keys, positions, owners, marks = fragments.unpack(table, width=5)
     order, starts = fragments.shared_groups(keys)
-    return _matched(order, starts, positions, owners, marks, lambda own, least, most: least != most)
+    return _matched(order, starts, positions, owners, marks, count, lambda own, least, most: least != most)
 
 
-def _repeated_windows(table: pa.Table) -> pa.Table:
+def _repeated_windows(table: pa.Table, count: int) -> pa.Table:
     keys, positions, owners, marks = fragments.unpack(table)
     order, starts = fragments.shared_groups(keys)
-    return _matched(order, starts, positions, owners, marks, lambda own, least, most: own > least)
+    return _matched(order, starts, positions, owners, marks, count, lambda own, least, most: own > least)
 
 
-def _matched(order, starts, positions, owners, marks, wanted) -> pa.Table:
+def _matched(order, starts, positions, owners, marks, count: int, wanted) -> pa.Table:
     """Positions of the entries whose group of equal keys is as ``wanted``."""
     own = owners[order]
     if len(order):
@@ -92,7 +93,7 @@ def _matched(order, starts, positions, owners, marks, wanted) -> pa.Table:
         least = np.repeat(np.minimum.reduceat(own, starts), sizes)
         most = np.repeat(np.maximum.reduceat(own, starts), sizes)
         order = order[wanted(own, least, most)]
-    return fragments.by_owner(owners[order], marks[order], [positions[order].astype(np.int32)], ["positions"])
+    return fragments.to_owners(owners[order], marks[order], np.zeros(len(order), np.uint64), positions[order], count)
 
 
 def _cleaned(window: int):
@@ -141,17 +142,14 @@ def without_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     # Both joins below read the texts from this one shuffle.
     placed = texts.repartition("doc_id", "text_hash")
     anchors = texts.mapInArrow(_anchors(window, count), fragments.PACKED)
-    shared = _positions(anchors.groupBy("fragment").applyInArrow(_shared_anchors, _POSITIONS))
-    around = placed.join(shared.hint("shuffle_hash"), ["doc_id", "text_hash"])
+    shared = _positions(fragments.match(anchors, _shared_anchors, count))
+    around = placed.join(shared.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
     windows = around.mapInArrow(_windows(window, count), fragments.PACKED)
-    repeats = _positions(windows.groupBy("fragment").applyInArrow(_repeated_windows, _POSITIONS))
+    repeats = _positions(fragments.match(windows, _repeated_windows, count))
     return placed.join(repeats.hint("shuffle_hash"), ["doc_id", "text_hash"], "left").mapInArrow(
         _cleaned(window), "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, kept_text string"
     )
 
 
 def _positions(found: DataFrame) -> DataFrame:
-    """One row for each text, with the positions from all fragments."""
-    return found.groupBy(F.col("owner").alias("doc_id"), F.col("mark").alias("text_hash")).agg(
-        F.flatten(F.collect_list("positions")).alias("positions")
-    )
+    return found.select(F.col("owner").alias("doc_id"), F.col("mark").alias("text_hash"), "positions")
