@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Rows to join with, sent to every executor if there are at most
+    ``BROADCAST_ROWS``. They are counted first, so they should be stored."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def join_decisions(documents: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join documents with decisions (doc_id, text_hash and a few numbers).
 
@@ -16,8 +22,6 @@ def join_decisions(documents: DataFrame, decisions: DataFrame, how: str) -> Data
     where they are; more are joined by a shuffle. Decisions should be stored
     or cheap, as they are counted first. NULL ids match each other.
     """
-    named = decisions.withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"})
-    if decisions.count() <= BROADCAST_ROWS:
-        named = F.broadcast(named)
+    named = broadcast_if_small(decisions.withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"}))
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_text_hash"))
     return documents.join(named, same, how).drop("_doc_id", "_text_hash")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.joins import broadcast_if_small, join_decisions
 from starloom.session import shared_dir
 
 #: Leading words in the tree.
@@ -27,20 +28,25 @@ FIXED_SHARE = 0.5
 VARIABLE = "<*>"
 
 
-def _words(line: Column) -> Column:
+_WORD = r"[^\x20\x09-\x0D]+"
+_LEADING = r"^[\x20\x09-\x0D]*((?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]*){%d})" % DEPTH
+
+
+def _words(line: Column | str) -> Column:
     """The line's words; those with a digit are variable."""
     return F.transform(
-        F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda word: word != ""),
+        F.regexp_extract_all(line, F.lit(f"({_WORD})")),
         lambda word: F.when(word.rlike("[0-9]"), VARIABLE).otherwise(word),
     )
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, line, words, leaf) for every line of enough words."""
+    """(doc_id, text_hash, line, content, leaf) for every line of enough words."""
     text = F.col("text").cast("string")
     lines = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    words = lines.select("doc_id", "text_hash", "line", _words(F.col("content")).alias("words")).where(F.size("words") >= DEPTH)
-    return words.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)))
+    count = F.regexp_count("content", F.lit(_WORD))
+    leading = _words(F.regexp_extract("content", _LEADING, 1))
+    return lines.withColumn("n_words", count).where(F.col("n_words") >= DEPTH).withColumn("leaf", F.xxhash64("n_words", leading))
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
@@ -51,8 +57,9 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     leaves = (
         lines.select("leaf", "text_hash").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("leaf_documents"))
         .where(F.col("leaf_documents") >= MIN_DOCUMENTS)
+        .checkpoint()
     )
-    inside = lines.join(leaves, "leaf").checkpoint()
+    inside = lines.join(broadcast_if_small(leaves), "leaf").withColumn("words", _words("content")).drop("content", "n_words").checkpoint()
     fixed = (
         inside.select("leaf", "leaf_documents", "text_hash", F.posexplode("words").alias("position", "word"))
         .where(F.col("word") != VARIABLE)
@@ -82,14 +89,11 @@ def without_recurring_lines(documents: DataFrame) -> DataFrame:
     Lines of fewer than ``DEPTH`` words stay. A NULL text stays NULL and has no
     lines; an empty one has one. Repeated rows are treated alike.
     """
-    dropped = recurring_lines(documents).groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("dropped"))
-    dropped = dropped.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "dropped")
-    text = F.col("text").cast("string")
-    rows = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    joined = rows.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+    dropped = recurring_lines(documents).groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("dropped")).checkpoint()
+    rows = join_decisions(documents.select("doc_id", F.col("text").cast("string").alias("text")), dropped, "left")
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda line, number: ~F.array_contains("dropped", number))
-    return joined.select(
+    return rows.select(
         "doc_id",
         F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
