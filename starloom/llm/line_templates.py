@@ -1,7 +1,7 @@
 """Removal of boilerplate lines by their templates.
 
 Lines such as "Posted by Ann at 10:42" repeat with other names and times. A
-tree of fixed depth groups lines: by their number of words, then by their first
+tree of fixed depth groups lines: by their number of spaces, then by their first
 words, with words that hold a digit taken as variable. Within such a leaf, a
 position keeps the words that many documents have there and generalises the
 rest to a placeholder. That gives each line a template, and lines whose
@@ -28,14 +28,13 @@ FIXED_SHARE = 0.5
 VARIABLE = "<*>"
 
 
-_WORD = r"[^\x20\x09-\x0D]+"
-_LEADING = r"^[\x20\x09-\x0D]*((?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]*){%d})" % DEPTH
+_LEADING = r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){%d})" % (DEPTH - 1)
 
 
 def _words(line: Column | str) -> Column:
     """The line's words; those with a digit are variable."""
     return F.transform(
-        F.regexp_extract_all(line, F.lit(f"({_WORD})")),
+        F.regexp_extract_all(line, F.lit(r"([^\x20\x09-\x0D]+)")),
         lambda word: F.when(word.rlike("[0-9]"), VARIABLE).otherwise(word),
     )
 
@@ -44,9 +43,10 @@ def _lines(documents: DataFrame) -> DataFrame:
     """(doc_id, text_hash, line, content, leaf) for every line of enough words."""
     text = F.col("text").cast("string")
     lines = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    count = F.regexp_count("content", F.lit(_WORD))
-    leading = _words(F.regexp_extract("content", _LEADING, 1))
-    return lines.withColumn("n_words", count).where(F.col("n_words") >= DEPTH).withColumn("leaf", F.xxhash64("n_words", leading))
+    # Spaces tell the number of words, and are faster to count.
+    spaces = F.length("content") - F.length(F.replace("content", F.lit(" ")))
+    leading = F.regexp_extract("content", _LEADING, 1)
+    return lines.withColumn("leading", leading).where("leading != ''").withColumn("leaf", F.xxhash64(spaces, _words("leading"))).drop("leading")
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
         .where(F.col("leaf_documents") >= MIN_DOCUMENTS)
         .checkpoint()
     )
-    inside = lines.join(broadcast_if_small(leaves), "leaf").withColumn("words", _words("content")).drop("content", "n_words").checkpoint()
+    inside = lines.join(broadcast_if_small(leaves), "leaf").withColumn("words", _words("content")).drop("content").checkpoint()
     fixed = (
         inside.select("leaf", "leaf_documents", "text_hash", F.posexplode("words").alias("position", "word"))
         .where(F.col("word") != VARIABLE)
@@ -73,7 +73,7 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     templates = inside.join(fixed, "leaf").withColumn("template", F.transform("words", kept)).where(
         F.size(F.filter("template", lambda word: word != VARIABLE)) >= F.size("template") * FIXED_SHARE
     )
-    templates = templates.select("doc_id", "text_hash", "line", F.concat_ws(" ", "template").alias("template"))
+    templates = templates.select("doc_id", "text_hash", "line", F.concat_ws(" ", "template").alias("template")).checkpoint()
     common = (
         templates.select("template", "text_hash").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("documents"))
         .where(F.col("documents") >= MIN_DOCUMENTS)

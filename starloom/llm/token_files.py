@@ -24,19 +24,20 @@ from starloom.session import run_folder
 
 END_ID = 0
 STRIPE_BYTES = 16 << 20
-#: Pieces whose ids a process remembers.
-_REMEMBERED = 500_000
-#: A space with white space on both sides, where a text can't be cut.
-_WIDE_SPACE = re.compile(r"\s \s")
+#: Pieces whose ids a process remembers, and texts encoded at a time.
+_REMEMBERED = 1_000_000
+_TEXTS = 200
+#: White space that a tokenizer may take together, where a text isn't cut.
+_WIDE_SPACE = re.compile(r"\s\s")
 
 
 class _Encoder:
     """The tokenizer's ids of a text, piece by piece.
 
-    A byte-level BPE tokenizer splits texts before it merges bytes, always at
-    a space with a character other than white space beside it. So a text's ids
-    are those of its pieces, and pieces repeat; texts with wide white space
-    are encoded whole.
+    A byte-level BPE tokenizer splits texts before it merges bytes: around a
+    lone line feed, and before a lone space. So a text's ids are those of its
+    words, and words repeat; each is encoded once. Texts with several white
+    space characters in a row are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -46,23 +47,44 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def batch(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    def _learn(self, pieces: set[str]) -> None:
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        for text in texts:
-            if _WIDE_SPACE.search(text):
-                yield self._encode([text])[0]
-                continue
-            first, *rest = text.split(" ")
-            pieces = [first, *[" " + piece for piece in rest]]
-            if fresh := list({piece for piece in pieces if piece not in self.known}):
-                self.known.update(zip(fresh, self._encode(fresh), strict=True))
-            yield b"".join(map(self.known.__getitem__, pieces))
+        (feed,) = self._encode(["\n"])[0]
+        lone = [piece for piece in pieces if not piece or piece[-1].isspace()]
+        words = list(pieces.difference(lone))
+        # Many words in one call, a line each.
+        lines = ["\n".join(words[k : k + 1000]) for k in range(0, len(words), 1000)]
+        ids = np.array([x for line in self._encode(lines) for x in (*line, feed)], "<u4")
+        ends = np.flatnonzero(ids == feed)
+        packed, starts = ids.tobytes(), np.append(0, ends + 1)[:-1]
+        self.known.update(zip(words, (packed[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)), strict=True))
+        self.known.update((piece, np.array(x, "<u4").tobytes()) for piece, x in zip(lone, self._encode(lone), strict=True))
+
+    def batch(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        for start in range(0, len(texts), _TEXTS):
+            cut = [None if _WIDE_SPACE.search(text) else _pieces(text) for text in texts[start : start + _TEXTS]]
+            wanted = {piece for pieces in cut if pieces for piece in pieces}
+            if fresh := wanted.difference(self.known):
+                self._learn(fresh if len(self.known) <= _REMEMBERED else wanted)
+            for text, pieces in zip(texts[start:], cut, strict=False):
+                if pieces is None:
+                    yield np.array(self._encode([text])[0], "<u4").tobytes()
+                else:
+                    yield b"".join(map(self.known.__getitem__, pieces))
+
+
+def _pieces(text: str) -> list[str]:
+    """Words with the space before them, and line feeds."""
+    pieces: list[str] = []
+    for line in text.split("\n"):
+        first, *rest = line.split(" ")
+        pieces += ["\n", first, *[" " + word for word in rest]]
+    return pieces[1:]
 
 
 @lru_cache(maxsize=1)
@@ -129,7 +151,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Where each document lies in the corpus' row of tokens, from the files:
     doc_id, start, n_tokens, and ids_crc32 of the ids as unsigned 32-bit
     little-endian integers. Repeated doc_ids follow each other."""
-    rows = spark.read.orc(path).mapInArrow(_digested, "doc_id bigint, shard int, n_tokens bigint, ids_crc32 bigint")
+    rows = spark.read.orc(path).mapInArrow(_digested, "doc_id bigint, shard int, n_tokens bigint, ids_crc32 bigint").repartition("shard")
     earlier = (Window.unboundedPreceding, -1)
     # A shard's row for each shard: as many rows as the writer had tasks.
     shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))

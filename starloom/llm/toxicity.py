@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +115,7 @@ def _weigher(trigrams: np.ndarray, weights: dict[str, float]) -> _Reader:
 
 def _top(reader: _Reader, text: bytes | None) -> list[float]:
     words = reader.words(text)
-    return (nlargest(_HEAVIEST, map(reader.__getitem__, words)) + [0.0] * _HEAVIEST)[:_HEAVIEST]
+    return (sorted(filter(None, map(reader.__getitem__, words)), reverse=True) + [0.0] * _HEAVIEST)[:_HEAVIEST]
 
 
 def _fitted(heaviest: np.ndarray, toxic: np.ndarray) -> np.ndarray:
