@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.silver import Silver, sold_lines
+from starloom.session import shared_dir
 
 
 def baskets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,6 +40,7 @@ def frequent_itemset_counts(basket_df: DataFrame, min_count: int) -> DataFrame:
 
 
 def _itemsets(spark: SparkSession, source_dir: str, min_share: float):
+    shared_dir(spark)
     basket_df = baskets(spark, source_dir).select("items").checkpoint()
     n = basket_df.count()
     min_count = max(1, int(-(-min_share * n // 1))) if n else 1
@@ -96,14 +98,12 @@ def association_rules(
 
 
 def basket_pair_counts(spark: SparkSession, source_dir: str, min_orders: int = 10) -> DataFrame:
-    """Pairs of different products held together by at least 10 baskets."""
-    basket_df = baskets(spark, source_dir).select("items").checkpoint()
+    """Pairs of different products held together by at least 10 baskets: each
+    basket's products are joined to themselves on the order."""
+    shared_dir(spark)
+    basket_df = baskets(spark, source_dir).checkpoint()
     n = basket_df.count()
-    sets = frequent_itemset_counts(basket_df, min_orders)
-    pairs = sets.where(F.size("items") == 2)
-    return pairs.select(
-        F.col("items")[0].alias("product_a"),
-        F.col("items")[1].alias("product_b"),
-        F.col("count").cast("bigint").alias("orders"),
-        (F.col("count") / F.lit(float(max(n, 1)))).alias("share"),
-    )
+    lines = basket_df.where(F.size("items") > 1).select("order_id", F.explode("items").alias("product_a"))
+    others = lines.withColumnRenamed("product_a", "product_b")
+    counts = lines.join(others, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    return counts.where(F.col("orders") >= min_orders).withColumn("share", F.col("orders") / F.lit(float(max(n, 1))))

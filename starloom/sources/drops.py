@@ -72,21 +72,24 @@ def read_drops(
 
 def drop_name(path: Column) -> Column:
     """The drop a file belongs to: the file name, or the folder name when the
-    file is a part of a folder drop (``orders_2024-01-01.csv/part-0.csv``)."""
-    parent = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
+    file is a part of a folder drop (``orders_2024-01-01.csv/part-0.csv``, or
+    ``source_file=orders_2024-01-01.csv/part-0.csv`` as exports write it)."""
+    parent = F.regexp_extract(path, r"(?:source_file=)?([^/]+)/[^/]+$", 1)
     name = F.regexp_extract(path, r"([^/]+)$", 1)
     return F.when(parent.rlike(r"\.csv$"), parent).otherwise(name)
 
 
 def scan_csv_drops(spark: SparkSession, drops_dir: str, entity: Entity) -> DataFrame | None:
-    """Read every ``<entity>_*.csv`` drop under drops_dir as one typed table.
+    """Read every ``<entity>_*.csv`` drop under drops_dir as one typed table,
+    exported drops included.
 
     Columns bind by position after the header row; every cell is read as text
     and cast to the contract type, so a bad cell becomes NULL rather than
     failing the row. Returns None when no drop exists (reported as skipped).
     """
-    pattern = f"{drops_dir.rstrip('/')}/{entity.name}_*.csv"
-    if not fs.glob(spark, pattern):
+    patterns = [f"{drops_dir.rstrip('/')}/{prefix}{entity.name}_*.csv" for prefix in ("", "source_file=")]
+    patterns = [pattern for pattern in patterns if fs.glob(spark, pattern)]
+    if not patterns:
         return None
     text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in entity.column_names])
     raw = (
@@ -94,7 +97,7 @@ def scan_csv_drops(spark: SparkSession, drops_dir: str, entity: Entity) -> DataF
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "false")
         .schema(text_schema)
-        .csv(pattern)
+        .csv(patterns)
     )
     raw = raw.withColumn("source_file", drop_name(F.col("_metadata.file_path")))
     return typed(raw, entity)

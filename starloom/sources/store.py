@@ -6,8 +6,8 @@ Two layouts:
   are rebuilt whole;
 * partitioned tables (``write_partitioned``/``replace_partitions``), for
   large tables that change a few partitions per run, such as the order fact
-  by order month; see ``replace_partitions``.
-
+  by order month. Each run writes its partitions to a new folder; a small
+  versioned table, the manifest, names the current folder of every partition.
 
 Each write of a table lands in a new version folder; Spark's commit writes the
 folder's ``_SUCCESS`` marker last, and readers take the newest version that
@@ -19,13 +19,14 @@ on disk for rollback; pruning them is left to the store's retention policy.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starloom.session import shared_dir
 from starloom.sources import fs
 
 VERSION_PREFIX = "version-"
@@ -91,57 +92,54 @@ class TableStore:
         writer.parquet(f"{self.location(layer, name)}/{version}")
         return dict(obs.get)
 
-    def partitioned_location(self, layer: str, name: str) -> str:
-        return f"{self.location(layer, name)}/partitioned"
-
     def read_partitioned(self, layer: str, name: str) -> DataFrame | None:
         """The partitioned table, or None when it was never written."""
-        path = self.partitioned_location(layer, name)
-        if not fs.exists(self.spark, f"{path}/_SUCCESS"):
+        manifest = self.read_or_none(layer, _manifest(name))
+        if manifest is None:
             return None
-        return self.spark.read.parquet(path)
+        entries = manifest.collect()  # a row for each partition
+        schema = T.StructType.fromJson(json.loads(entries[0]["schema"]))
+        folders = [row["folder"] for row in entries if row["folder"]]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def write_partitioned(self, df: DataFrame, layer: str, name: str, by: str) -> int:
         """Replace the whole partitioned table; returns rows written."""
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
-        (
-            df.observe(obs, F.count(F.lit(1)).alias("rows"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(by)
-            .parquet(self.partitioned_location(layer, name))
-        )
-        return int(obs.get["rows"])
+        return self._publish_partitions(df, layer, name, by, {})
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str, by: str, partitions: list) -> int:
         """Replace exactly the listed partitions (values of ``by``) with the
         rows of df; other partitions stay as they are.
 
-        df must hold the complete new contents of every listed partition. It
-        is checkpointed to the shared folder first, so it may be computed
-        from the table it replaces. Spark writes the new partitions aside and
-        swaps each one in at job commit, after every task has succeeded, so a
-        failed run leaves the table as it was; the cost of a run follows the
-        partitions it touches, not the table's size. A listed partition left
-        without rows is replaced by an empty one.
+        df must hold the complete new contents of every listed partition, and
+        may be computed from the table it replaces. All partitions change at
+        once, when the manifest's new version is complete: a run that stops
+        before leaves the table as it was. The cost of a run follows the
+        partitions it touches, not the table's size.
         """
-        shared_dir(self.spark)
-        staged = df.checkpoint()
-        filled = {r[0] for r in staged.select(by).distinct().collect()}
+        manifest = self.read_or_none(layer, _manifest(name))
+        kept = {row["partition"]: row["folder"] for row in manifest.collect() if row["folder"]} if manifest else {}
+        for value in partitions:
+            kept.pop(_label(value), None)
+        return self._publish_partitions(df, layer, name, by, kept)
+
+    def _publish_partitions(self, df: DataFrame, layer: str, name: str, by: str, kept: dict[str, str]) -> int:
+        data = f"{self.location(layer, name)}/data-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         obs = Observation(f"rows_{uuid.uuid4().hex}")
+        label = F.coalesce(F.col(by).cast("string"), F.lit(_label(None)))
         (
-            staged.observe(obs, F.count(F.lit(1)).alias("rows"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(by)
-            .parquet(self.partitioned_location(layer, name))
+            df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .withColumn("_partition", label)
+            .write.mode("errorifexists")
+            .partitionBy("_partition")
+            .parquet(data)
         )
-        emptied = [v for v in partitions if v not in filled]
-        if emptied:
-            empty = staged.drop(by).limit(0)
-            for value in emptied:
-                label = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-                empty.write.mode("overwrite").parquet(f"{self.partitioned_location(layer, name)}/{by}={label}")
+        written = {path.rsplit("_partition=", 1)[1]: path for path in fs.glob(self.spark, f"{data}/_partition=*")}
+        schema = df.schema.json()
+        entries = [(part, folder, schema) for part, folder in sorted({**kept, **written}.items())]
+        entries = entries or [(None, None, schema)]
+        self.write(self.spark.createDataFrame(entries, "partition string, folder string, schema string").coalesce(1), layer, _manifest(name))
         return int(obs.get["rows"])
 
     def write_unless_empty(self, df: DataFrame, layer: str, name: str) -> int:
@@ -149,3 +147,12 @@ class TableStore:
         if df.isEmpty():
             return 0
         return self.write(df, layer, name)
+
+
+def _manifest(name: str) -> str:
+    return f"{name}_partitions"
+
+
+def _label(value) -> str:
+    """A partition's name in the manifest and in its folder."""
+    return "none" if value is None else str(value)

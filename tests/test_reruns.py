@@ -90,25 +90,14 @@ def test_csv_drops_round_trip(spark, odd_dir, scratch_dir):
 
 
 def test_bronze_reads_csv_drops_named_by_day(spark, sf_small, scratch_dir):
-    import os
-    import shutil
-
     from starloom import contracts as C
     from starloom.plans.bronze import load_bronze
     from starloom.sources.drops import read_drops, write_csv_drops
 
-    folder = f"{scratch_dir}/export"
-    write_csv_drops(read_drops(spark, sf_small, C.PAYMENTS), folder, C.PAYMENTS.column_names)
-    # Lay the exported drops out as the source sends them: one file per drop.
-    flat = f"{scratch_dir}/flat"
-    os.makedirs(flat)
-    for part in os.listdir(folder):
-        if part.startswith("source_file="):
-            name = part.split("=", 1)[1]
-            files = [f for f in os.listdir(os.path.join(folder, part)) if f.endswith(".csv")]
-            shutil.copy(os.path.join(folder, part, files[0]), os.path.join(flat, name))
+    exported = f"{scratch_dir}/export"
+    write_csv_drops(read_drops(spark, sf_small, C.PAYMENTS), exported, C.PAYMENTS.column_names)
     store = TableStore(spark, f"{scratch_dir}/store")
-    reports = {r["table_name"]: r for r in load_bronze(spark, flat, store, (C.PAYMENTS, C.ORDERS))}
+    reports = {r["table_name"]: r for r in load_bronze(spark, exported, store, (C.PAYMENTS, C.ORDERS))}
     assert reports["orders"]["skipped"] and reports["orders"]["rows_written"] == 0
     raw = spark.read.parquet(f"{sf_small}/raw_payments.parquet")
     assert reports["payments"]["rows_written"] == raw.count()

@@ -76,3 +76,14 @@ def test_failed_partition_replace_leaves_the_table(spark, scratch_dir):
     with pytest.raises(Exception):
         store.replace_partitions(broken, "gold", "fact", "m", ["2024-01", "2024-02"])
     assert sorted((r.k, r.m) for r in store.read_partitioned("gold", "fact").collect()) == [(1, "2024-01"), (2, "2024-02")]
+
+
+def test_failed_full_write_keeps_the_partitioned_table(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/store")
+    rows = spark.createDataFrame([(1, "2024-01"), (2, None)], "k int, m string")
+    store.write_partitioned(rows, "gold", "fact", "m")
+    with pytest.raises(Exception):
+        store.write_partitioned(rows.withColumn("k", F.raise_error(F.lit("stopped")).cast("int")), "gold", "fact", "m")
+    assert {tuple(r) for r in store.read_partitioned("gold", "fact").collect()} == {(1, "2024-01"), (2, None)}
+    store.replace_partitions(rows.limit(0), "gold", "fact", "m", ["2024-01", None])
+    assert store.read_partitioned("gold", "fact").columns == ["k", "m"] and store.read_partitioned("gold", "fact").isEmpty()

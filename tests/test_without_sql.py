@@ -213,3 +213,19 @@ def test_segments_churn_recommendations_forecast(spark, sf_mid):
     fc = models.product_demand_forecast(spark, sf_mid)
     assert fc.groupBy("product_id").count().where("count <> 14").count() == 0
     assert fc.where(F.col("forecast_units") < 0).count() == 0
+
+
+def test_a_chain_of_thousands_is_one_component(spark):
+    from starloom.operators.graph import connected_components
+
+    nodes = spark.range(3001).withColumnRenamed("id", "v")
+    links = spark.range(3000).selectExpr("id * 7 % 3000 as k").selectExpr("k as src", "k + 1 as dst")
+    found = connected_components(nodes, "v", links.where("src != 1500"))
+    assert {tuple(r) for r in found.groupBy("component").count().collect()} == {(0, 1501), (1501, 1500)}
+
+
+def test_products_not_sold_lately_are_still_forecast(spark):
+    lines = spark.createDataFrame([(1, "2024-01-01", 7), (2, "2024-03-11", 7)], "product_id bigint, order_date string, quantity int")
+    found = models.demand_forecast(lines.withColumn("order_date", F.to_date("order_date")), 14)
+    units = {r["product_id"]: r["units"] for r in found.groupBy("product_id").agg(F.sum("forecast_units").alias("units")).collect()}
+    assert 0 < units[1] < units[2] < 14 and found.count() == 28
