@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm.words import text_values
-from starloom.session import run_folder
+from starloom.session import run_folder, shared_dir
 
 END_ID = 0
 STRIPE_BYTES = 16 << 20
@@ -151,7 +151,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Where each document lies in the corpus' row of tokens, from the files:
     doc_id, start, n_tokens, and ids_crc32 of the ids as unsigned 32-bit
     little-endian integers. Repeated doc_ids follow each other."""
-    rows = spark.read.orc(path).mapInArrow(_digested, "doc_id bigint, shard int, n_tokens bigint, ids_crc32 bigint").repartition("shard")
+    shared_dir(spark)
+    # Four numbers a document, stored because they are read twice.
+    rows = spark.read.orc(path).mapInArrow(_digested, "doc_id bigint, shard int, n_tokens bigint, ids_crc32 bigint").checkpoint()
     earlier = (Window.unboundedPreceding, -1)
     # A shard's row for each shard: as many rows as the writer had tasks.
     shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
