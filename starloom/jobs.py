@@ -28,6 +28,8 @@ JOBS: dict[str, Job] = {
     "gold_fact_orders_incremental": incremental.gold_fact_orders_incremental,
     "gold_fact_orders_backfill": incremental.gold_fact_orders_backfill,
     "gold_fact_late_catchup": incremental.gold_fact_late_catchup,
+    "fact_orders_monthly_partitions": incremental.fact_orders_monthly_partitions,
+    "gold_full_refresh": incremental.gold_full_refresh,
     "bronze_dimension_load": bronze.bronze_dimension_load,
     "bronze_fact_load": bronze.bronze_fact_load,
     "raw_to_gold_run": pipeline.raw_to_gold_run,
@@ -48,17 +50,20 @@ JOBS: dict[str, Job] = {
     "drop_survivor_counts": audits.drop_survivor_counts,
     "product_price_history": audits.product_price_history,
     "customer_change_history": audits.customer_change_history,
+    "order_lines_as_of": audits.order_lines_as_of,
     "customer_lifetime_value": customers.customer_lifetime_value,
     "customer_running_spend": customers.customer_running_spend,
     "order_gap_stats": customers.order_gap_stats,
     "top_customers_monthly": customers.top_customers_monthly,
     "new_vs_returning_daily": customers.new_vs_returning_daily,
+    "active_customers_daily": customers.active_customers_daily,
     "email_domain_counts": customers.email_domain_counts,
     "customer_cohort_retention": customers.customer_cohort_retention,
     "repeat_purchase_rate": customers.repeat_purchase_rate,
     "rfm_scores": customers.rfm_scores,
     "join_to_first_order": customers.join_to_first_order,
     "customer_identity_resolution": customers.customer_identity_resolution,
+    "customer_master": customers.customer_master,
     "order_amount_outliers": customers.order_amount_outliers,
     "basket_pair_counts": baskets.basket_pair_counts,
     "frequent_itemsets": baskets.frequent_itemsets,
@@ -68,6 +73,7 @@ JOBS: dict[str, Job] = {
     "churn_model_evaluation": models.churn_model_evaluation,
     "product_recommendations": models.product_recommendations,
     "product_demand_forecast": models.product_demand_forecast,
+    "forecast_backtest": models.forecast_backtest,
     "daily_revenue": sales.daily_revenue,
     "product_sales_daily": sales.product_sales_daily,
     "category_month_over_month": sales.category_month_over_month,

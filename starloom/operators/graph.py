@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import shared_dir
+from starloom.session import shared_dir, stored
 
 
 def star_edges(df: DataFrame, node: str, key: F.Column) -> DataFrame:
     """Link every record sharing a non-NULL ``key`` to the group's least node.
 
     A group of n records gives n - 1 edges (a star), never all n^2 pairs,
-    however large the group.
+    however large the group. Groups of one are left out, and the others' least
+    nodes stored, so that the join can split a key that many records share.
     """
     keyed = df.select(F.col(node).alias("_node"), key.alias("_key")).where(F.col("_key").isNotNull())
-    centers = keyed.groupBy("_key").agg(F.min("_node").alias("_center"))
+    ends = keyed.groupBy("_key").agg(F.min("_node").alias("_center"), F.max("_node").alias("_greatest"))
+    centers = stored(ends.where(F.col("_center") < F.col("_greatest")).drop("_greatest"), "group_centers")
     return (
         keyed.join(centers, "_key")
         .where(F.col("_node") != F.col("_center"))

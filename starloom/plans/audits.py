@@ -23,9 +23,8 @@ from starloom.functions.columns import (
 from starloom.operators.history import version_history
 from starloom.operators.quality import ENTITY_CHECKS, fails_any, key_tests, order_checks, quarantine
 from starloom.plans import gold
-from starloom.plans.layers import publish
 from starloom.plans.silver import Silver, _prepare
-from starloom.session import run_folder
+from starloom.session import stored, tables_root
 from starloom.sources.drops import read_drops
 from starloom.sources.store import TableStore
 
@@ -56,20 +55,21 @@ def quarantine_by_order(child: DataFrame, checks, raw_orders: DataFrame, null_or
     return quarantine(joined, list(checks) + [("order_not_clean", order_bad)]).drop("_clean_order")
 
 
-def _publish_split(spark: SparkSession, job: str, df: DataFrame, columns: list[str]) -> DataFrame:
-    """Write clean and quarantined rows as two tables in one pass: the rows
-    land in ``quarantined=false`` and ``quarantined=true`` folders."""
-    store = TableStore(spark, run_folder(spark, job))
-    store.write(df.select(*columns, "reason", "quarantined"), "quarantine", job, partition_by=("quarantined",))
-    back = store.read("quarantine", job)
-    return back.select(*columns, F.col("quarantined").cast("boolean").alias("quarantined"), "reason")
+def _publish_split(spark: SparkSession, name: str, df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace two tables, ``clean.<name>`` and ``quarantine.<name>``; returns
+    the rows of both."""
+    store = TableStore(spark, tables_root(spark))
+    rows = df.select(*columns, "quarantined", "reason")
+    store.write(rows.where(~F.col("quarantined")), "clean", name)
+    store.write(rows.where("quarantined"), "quarantine", name)
+    return store.read("clean", name).unionByName(store.read("quarantine", name))
 
 
 def quarantine_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw order row, flagged clean or quarantined by the validity rule."""
     raw = read_drops(spark, source_dir, C.ORDERS)
     cols = C.ORDERS.column_names + ["source_file"]
-    return _publish_split(spark, "quarantine_orders", quarantine(raw, order_checks()), cols)
+    return _publish_split(spark, "orders", quarantine(raw, order_checks()), cols)
 
 
 def quarantine_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def quarantine_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     items = read_drops(spark, source_dir, C.ORDER_ITEMS)
     orders = read_drops(spark, source_dir, C.ORDERS)
     flagged = quarantine_by_order(items, ENTITY_CHECKS["order_items"](), orders, null_order_fails=True)
-    return _publish_split(spark, "quarantine_order_items", flagged, C.ORDER_ITEMS.column_names + ["source_file"])
+    return _publish_split(spark, "order_items", flagged, C.ORDER_ITEMS.column_names + ["source_file"])
 
 
 def quarantine_payments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def quarantine_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     pays = read_drops(spark, source_dir, C.PAYMENTS)
     orders = read_drops(spark, source_dir, C.ORDERS)
     flagged = quarantine_by_order(pays, ENTITY_CHECKS["payments"](), orders, null_order_fails=True)
-    return _publish_split(spark, "quarantine_payments", flagged, C.PAYMENTS.column_names + ["source_file"])
+    return _publish_split(spark, "payments", flagged, C.PAYMENTS.column_names + ["source_file"])
 
 
 # --- raw drop monitoring ------------------------------------------------------
@@ -181,9 +181,6 @@ def dirty_label_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union(parts)
 
 
-LAG_BUCKETS = ("negative", "0", "1", "2-7", "8-30", "31+")
-
-
 def _lag_bucket(lag: F.Column) -> F.Column:
     return (
         F.when(lag < 0, "negative")
@@ -284,15 +281,17 @@ def orphan_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for name, child, col, parent, pkey in checks:
         keys = parent.where(F.col(pkey).isNotNull()).select(F.col(pkey).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-        joined = child.select(F.col(col).alias("_v")).join(keys, F.col("_v") == F.col("_k"), "left")
+        # Each value joins once, with its number of rows.
+        values = child.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        joined = values.join(keys, F.col("_v") == F.col("_k"), "left")
         # 0 is where the silver fill put a NULL reference; dates have no fill.
         missing = F.col("_v").isNull() if col == "order_date" else F.col("_v").isNull() | (F.col("_v") == 0)
         parts.append(
             joined.agg(
                 F.lit(name).alias("check_name"),
-                F.count(F.lit(1)).alias("child_rows"),
-                F.count(F.when(missing, 1)).alias("missing"),
-                F.count(F.when(~missing & F.col("_hit").isNull(), 1)).alias("orphans"),
+                F.coalesce(F.sum("_n"), F.lit(0)).alias("child_rows"),
+                F.coalesce(F.sum(F.when(missing, F.col("_n"))), F.lit(0)).alias("missing"),
+                F.coalesce(F.sum(F.when(~missing & F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).alias("orphans"),
             )
         )
     return _union(parts)
@@ -310,7 +309,7 @@ def fact_grain_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order with lines: lines, payments, calendar rows and fact rows, so
     that fact_rows = lines x max(payments, 1) x max(calendar_rows, 1) can be
     checked."""
-    s = Silver(spark, source_dir)
+    s = Silver(spark, source_dir).with_stored("customers", "products")
     lines = s.order_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
     pays = s.payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("payments"))
     cal = s.dates.where(F.col("date").isNotNull()).groupBy(F.col("date").alias("order_date")).agg(
@@ -385,5 +384,28 @@ def customer_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return version_history(raw, "customer_id", ["customer_name", "email", "join_date"])
 
 
-def publish_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, "calendar_build", "gold", "calendar", calendar_build(spark, source_dir))
+def order_lines_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order line with the product and customer details that were valid
+    on its order date; later drops don't change them."""
+    silver = Silver(spark, source_dir)
+    orders = silver.orders.select("order_id", "order_date", "customer_id")
+    lines = silver.order_items.select("order_item_id", "order_id", "product_id", "quantity", F.col("price").alias("unit_price"))
+    products = stored(product_price_history(spark, source_dir), "product_versions")
+    customers = stored(customer_change_history(spark, source_dir), "customer_versions")
+
+    def valid(versions: DataFrame, key: str, **columns: str) -> DataFrame:
+        kept = [F.col(name).alias(new) for name, new in columns.items()]
+        return versions.select(F.col(key).alias("_key"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), *kept)
+
+    def on(key: str):
+        day = F.col("order_date")
+        return (F.col(key) == F.col("_key")) & (F.col("_from") <= day) & (F.col("_to").isNull() | (F.col("_to") >= day))
+
+    versions = dict(version="product_version", product_name="product_name", category="category", price="list_price")
+    priced = lines.join(orders, "order_id").join(valid(products, "product_id", **versions), on("product_id"), "left").drop("_key", "_from", "_to")
+    versions = dict(version="customer_version", customer_name="customer_name", email="email")
+    return priced.join(valid(customers, "customer_id", **versions), on("customer_id"), "left").select(
+        "order_item_id", "order_id", "order_date", "product_id", "quantity", "unit_price",
+        "product_version", "product_name", "category", "list_price",
+        "customer_id", "customer_version", "customer_name", "email",
+    )

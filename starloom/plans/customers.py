@@ -7,7 +7,7 @@ DataFrame; customer rows are not required, so unknown ids and the shared
 guest account appear like any buyer.
 
 Per-customer sequences (running spend, gaps between orders) are split by
-order month, so one very active account is spread over many tasks.
+order date, so one very active account is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from starloom.contracts import MONEY_SUM
 from starloom.functions.columns import month_text
 from starloom.operators.graph import connected_components, star_edges
 from starloom.operators.ranking import count_strictly_below, running_totals
+from starloom.plans.layers import publish
 from starloom.plans.silver import Silver, valid_orders
-from starloom.session import shared_dir
+from starloom.session import shared_dir, stored
 
 AS_OF = "2024-12-31"
 
@@ -48,9 +49,9 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
 def running_spend(orders: DataFrame) -> DataFrame:
     """Each order's sequence number and cumulative spend within its customer,
     ordered by order date then order id."""
-    df = orders.withColumn("_month", month_text("order_date"))
+    df = orders.withColumn("_day", F.col("order_date"))
     out = running_totals(
-        df, "customer_id", ["order_date", "order_id"], "_month", "total_amount", "order_seq", "running_total"
+        df, "customer_id", ["order_id"], "_day", "total_amount", "order_seq", "running_total"
     )
     return out.select(
         "customer_id",
@@ -69,30 +70,21 @@ def customer_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 def gap_stats(orders: DataFrame) -> DataFrame:
     """Days between consecutive orders per customer with two or more orders.
 
-    Gaps inside a month come from a window over (customer, month); the gap
-    that crosses into a month comes from the previous month's last order.
+    Orders are counted by day first: n orders on one day have n - 1 gaps of 0,
+    and a window then needs one row per customer and day.
     """
-    df = orders.withColumn("_month", month_text("order_date"))
-    inside = Window.partitionBy("customer_id", "_month").orderBy("order_date", "order_id")
-    gaps_inside = df.select(
-        "customer_id", F.datediff("order_date", F.lag("order_date").over(inside)).alias("gap")
-    ).where(F.col("gap").isNotNull())
-    months = df.groupBy("customer_id", "_month").agg(
-        F.min("order_date").alias("_first"), F.max("order_date").alias("_last")
-    )
-    prev = Window.partitionBy("customer_id").orderBy("_month")
-    gaps_across = months.select(
-        "customer_id", F.datediff("_first", F.lag("_last").over(prev)).alias("gap")
-    ).where(F.col("gap").isNotNull())
+    days = orders.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
+    gap = F.datediff("order_date", F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date")))
     return (
-        gaps_inside.unionByName(gaps_across)
+        days.withColumn("gap", gap)
         .groupBy("customer_id")
         .agg(
-            F.count(F.lit(1)).alias("gaps"),
-            F.avg("gap").alias("avg_gap_days"),
-            F.min("gap").cast("int").alias("min_gap_days"),
-            F.max("gap").cast("int").alias("max_gap_days"),
+            (F.sum("_n") - 1).alias("gaps"),
+            F.try_divide(F.coalesce(F.sum("gap"), F.lit(0)), F.sum("_n") - 1).alias("avg_gap_days"),
+            F.when(F.max("_n") > 1, 0).otherwise(F.min("gap")).cast("int").alias("min_gap_days"),
+            F.coalesce(F.max("gap"), F.lit(0)).cast("int").alias("max_gap_days"),
         )
+        .where(F.col("gaps") > 0)
     )
 
 
@@ -142,6 +134,36 @@ def email_domain_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.groupBy(domain.alias("domain")).agg(F.count(F.lit(1)).alias("customers"))
 
 
+def active_customers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every day from the first valid order to the last: customers with an
+    order in the trailing 30 days, and how many of them came and went."""
+    return active_by_day(_valid(spark, source_dir))
+
+
+def active_by_day(orders: DataFrame, days: int = 30) -> DataFrame:
+    """Distinct customers active on each day, from their comings and goings.
+
+    A customer comes with an order that follows no other within ``days`` days,
+    and goes ``days`` days after one that none follows. Summing these per day
+    gives the active customers without repeating an order for every day it
+    counts for. The last windows are over one row per calendar day.
+    """
+    shared_dir(orders.sparkSession)
+    active = orders.select("customer_id", F.col("order_date").alias("day")).distinct()
+    own = Window.partitionBy("customer_id").orderBy("day")
+    before, after = F.datediff("day", F.lag("day").over(own)), F.datediff(F.lead("day").over(own), "day")
+    marked = active.select("day", (F.coalesce(before, F.lit(days + 1)) > days).alias("_comes"), (F.coalesce(after, F.lit(days + 1)) > days).alias("_goes"))
+    per_day = marked.groupBy("day").agg(F.count_if("_comes").alias("_came"), F.count_if("_goes").alias("_left")).checkpoint()
+    span = per_day.agg(F.min("day").alias("first"), F.max("day").alias("last")).where(F.col("first").isNotNull())
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    gone = per_day.select(F.date_add("day", days).alias("day"), "_left")
+    flows = calendar.join(per_day.drop("_left"), "day", "left").join(gone, "day", "left").select(
+        "day", F.coalesce("_came", F.lit(0)).alias("gained"), F.coalesce("_left", F.lit(0)).alias("lost")
+    )
+    active_now = F.sum(F.col("gained") - F.col("lost")).over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return flows.select("day", active_now.alias("active"), "gained", "lost")
+
+
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Of the customers whose first valid order fell in a month, how many
     order again in each later month."""
@@ -257,7 +279,7 @@ def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFr
     """Group silver customers that are one person, linked transitively by a
     shared email or by the same name and join date: cluster_id is the least
     customer id of the cluster."""
-    customers = Silver(spark, source_dir).customers.select("customer_id", "email", "full_name", "join_date")
+    customers = Silver(spark, source_dir).with_stored("customers").customers
     labels = connected_components(customers, "customer_id", identity_links(customers))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "component").select(
@@ -265,6 +287,31 @@ def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per person, with the orders and spend of all their accounts.
+    Publishes the master table and the map from customer_id to person_id."""
+    silver = Silver(spark, source_dir)
+    customers = silver.with_stored("customers").customers
+    persons = connected_components(customers, "customer_id", identity_links(customers)).withColumnRenamed("component", "person_id")
+    persons = publish(spark, "gold", "customer_persons", persons.select("customer_id", "person_id"))
+    spend = customer_summary(valid_orders(silver.orders)).select("customer_id", "orders", "total_spent")
+    known = lambda name: F.coalesce(F.min(F.when(F.lower(name) != "na", F.col(name))), F.min(name)).alias(name)
+    master = (
+        customers.join(persons, "customer_id")
+        .join(spend, "customer_id", "left")
+        .groupBy("person_id")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            known("full_name"),
+            known("email"),
+            F.min("join_date").alias("first_joined"),
+            F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+            F.coalesce(F.sum("total_spent"), F.lit(0)).cast(MONEY_SUM).alias("total_spent"),
+        )
+    )
+    return publish(spark, "gold", "customer_master", master)
+
+
 def amount_outliers(orders: DataFrame, min_orders: int = 5, threshold: float = 5.0) -> DataFrame:
     """Orders whose total is far from the customer's usual order by a robust
     rule: with m the median of the customer's totals and d the median of
@@ -273,15 +320,19 @@ def amount_outliers(orders: DataFrame, min_orders: int = 5, threshold: float = 5
     Medians are exact (the mean of the two middle values for an even count).
     Spark's exact percentile keeps one counter per distinct total of a
     customer, so even a shared account costs memory by its distinct amounts,
-    not by its number of orders.
+    not by its number of orders. Medians are stored before orders join them,
+    so that the orders of such an account are split over many tasks.
     """
     per = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_n"), F.percentile(F.col("total_amount").cast("double"), 0.5).alias("median_total")
     ).where(F.col("_n") >= min_orders)
-    dev = orders.join(per, "customer_id").withColumn(
-        "_abs", F.abs(F.col("total_amount").cast("double") - F.col("median_total"))
+    dev = stored(
+        orders.join(stored(per, "usual_totals"), "customer_id").withColumn(
+            "_abs", F.abs(F.col("total_amount").cast("double") - F.col("median_total"))
+        ),
+        "total_deviations",
     )
-    spread = dev.groupBy("customer_id").agg(F.percentile("_abs", 0.5).alias("_d"))
+    spread = stored(dev.groupBy("customer_id").agg(F.percentile("_abs", 0.5).alias("_d")), "usual_deviations")
     return (
         dev.join(spread, "customer_id")
         .where((F.col("_d") > 0) & (F.col("_abs") > F.lit(threshold) * F.col("_d")))

@@ -49,24 +49,25 @@ def product_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _lines_with_category(silver: Silver) -> DataFrame:
-    products = silver.products.select("product_id", "category")
-    return (
+def _monthly_by_category(silver: Silver) -> DataFrame:
+    """Revenue and units by month and category. Lines are summed by product
+    first, so the join meets each product once a month, however often it sold."""
+    per_product = (
         sold_lines(silver.orders, silver.order_items)
-        .join(products, "product_id", "left")
-        .withColumn("category", F.coalesce("category", F.lit("unknown")))
-        .withColumn("order_month", month_text("order_date"))
+        .groupBy("product_id", month_text("order_date").alias("order_month"))
+        .agg(_msum("item_total").alias("_revenue"), F.sum("quantity").alias("_units"))
+    )
+    return (
+        per_product.join(silver.products.select("product_id", "category"), "product_id", "left")
+        .groupBy(F.coalesce("category", F.lit("unknown")).alias("category"), "order_month")
+        .agg(_msum("_revenue").alias("revenue"), F.sum("_units").alias("units"))
     )
 
 
 def category_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue per category with the previous calendar month's revenue
     (0 when it had no lines) and the growth rate."""
-    monthly = (
-        _lines_with_category(Silver(spark, source_dir))
-        .groupBy("category", "order_month")
-        .agg(_msum("item_total").alias("revenue"))
-    )
+    monthly = _monthly_by_category(Silver(spark, source_dir)).drop("units")
     previous = monthly.select(
         "category",
         month_text(F.add_months(F.to_date(F.concat("order_month", F.lit("-01"))), 1)).alias("order_month"),
@@ -86,12 +87,12 @@ def category_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame
 def monthly_category_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and units by month and category, with month subtotals (level 1)
     and a grand total (level 2)."""
-    lines = _lines_with_category(Silver(spark, source_dir))
+    monthly = _monthly_by_category(Silver(spark, source_dir))
     return (
-        lines.rollup("order_month", "category")
+        monthly.rollup("order_month", "category")
         .agg(
-            _msum("item_total").alias("revenue"),
-            F.sum("quantity").cast("bigint").alias("units"),
+            _msum("revenue").alias("revenue"),
+            F.sum("units").cast("bigint").alias("units"),
             F.grouping_id().alias("_gid"),
         )
         .select(
@@ -125,17 +126,19 @@ def item_price_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far paid unit prices stray from each product's list price."""
     silver = Silver(spark, source_dir)
     products = silver.products.where(F.col("price") > 0).select("product_id", F.col("price").alias("list_price"))
-    lines = sold_lines(silver.orders, silver.order_items).join(products, "product_id", "inner")
+    # Each price paid for a product joins once, with its number of lines.
+    paid = sold_lines(silver.orders, silver.order_items).groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("_n"))
     ratio = F.col("price").cast("double") / F.col("list_price").cast("double")
     return (
-        lines.withColumn("_ratio", ratio)
+        paid.join(products, "product_id")
+        .withColumn("_ratio", ratio)
         .groupBy("product_id", "list_price")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.avg("_ratio").alias("avg_ratio"),
+            F.sum("_n").alias("lines"),
+            (F.sum(F.col("_ratio") * F.col("_n")) / F.sum(F.when(F.col("_ratio").isNotNull(), F.col("_n")))).alias("avg_ratio"),
             F.min("_ratio").alias("min_ratio"),
             F.max("_ratio").alias("max_ratio"),
-            F.count(F.when(F.col("price") < F.col("list_price"), 1)).alias("below_list"),
+            F.sum(F.when(F.col("price") < F.col("list_price"), F.col("_n")).otherwise(0)).alias("below_list"),
         )
     )
 

@@ -11,6 +11,7 @@ return a lazy DataFrame; nothing is filtered out.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from starloom import contracts as C
 from starloom.functions.columns import derive_line_total, money, name_parts, strict_date
 from starloom.operators.cleaning import add_lineage, conform, ensure_columns, fill_nulls_by_type, keep_latest
+from starloom.session import stored
 from starloom.sources.drops import read_drops
 
 LINEAGE = [("ingestion_timestamp", T.TimestampType()), ("source_table", T.StringType())]
@@ -185,6 +187,34 @@ class Silver:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in BUILDERS}
 
+    def with_stored(self, *names: str) -> Silver:
+        """The same tables, the named ones stored first; joins that look up a
+        customer or product can then split hot keys."""
+        found = copy.copy(self)
+        found._cache = self._cache | {name: stored(self.table(name), f"silver_{name}") for name in names}
+        return found
+
+    def cut_to(self, orders: DataFrame) -> Silver:
+        """The same tables, with only those orders, lines and payments that
+        ever belonged to one of ``orders`` (order_id, each once).
+
+        Raw rows are cut before the survivor dedup, by key: all versions of a
+        line stay if one of them names such an order, so survivors don't
+        change. A line that has moved to another order is still among them.
+        """
+        found = copy.copy(self)
+        found._cache = dict(self._cache)
+        for entity in C.FACTS:
+            filled = lambda name: F.coalesce(F.col(name), F.lit(0))
+            raw = self.raw(entity.name)
+            rows = raw.withColumn("_key", filled(entity.key))
+            keys = orders.select(F.col("order_id").alias("_key"))
+            if entity.key != "order_id":
+                named = rows.withColumn("_order", filled("order_id")).join(keys.withColumnRenamed("_key", "_order"), "_order", "left_semi")
+                keys = named.select("_key").distinct()
+            found._cache[entity.name] = BUILDERS[entity.name](rows.join(keys, "_key", "left_semi").select(*raw.columns), self.run_at)
+        return found
+
     @property
     def customers(self) -> DataFrame:
         return self.table("customers")

@@ -11,7 +11,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,6 +35,24 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/starloom/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def tables_root(spark: SparkSession) -> str:
+    """Where published tables live, run after run: ``spark.starloom.tables``,
+    or else a folder of that name under the shared folder."""
+    return spark.conf.get("spark.starloom.tables", None) or f"{shared_dir(spark)}/starloom/tables"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df, written once to a new run folder and read back.
+
+    Spark then knows its size, and shuffles it anew for a join. Adaptive
+    execution splits a hot key only where both sides of a join come straight
+    from a shuffle, which the result of a dedup or an aggregate does not.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run_time() -> dt.datetime:
     """The time a run starts: one ingestion timestamp for all its rows."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
