@@ -1,12 +1,17 @@
 -- Distinct buyers of the trailing 30 days for every day, those gained and lost.
-, days AS (
-  SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS day FROM valid_orders
-), active AS (
-  SELECT DISTINCT d.day, o.customer_id FROM days d JOIN valid_orders o ON o.order_date BETWEEN d.day - 29 AND d.day
+, span AS MATERIALIZED (
+  SELECT min(order_date) AS first_day, max(order_date) AS last_day FROM valid_orders
+), active AS MATERIALIZED (
+  SELECT DISTINCT customer_id, order_date + CAST(k AS INTEGER) AS day
+  FROM (SELECT DISTINCT customer_id, order_date FROM valid_orders), range(30) AS r(k)
 ), changes AS (
-  SELECT coalesce(a.day, b.day + 1) AS day, a.day IS NOT NULL AS now, b.day IS NOT NULL AS before
-  FROM active a FULL JOIN active b ON a.customer_id = b.customer_id AND a.day = b.day + 1
+  SELECT day, customer_id, 1 AS today, 0 AS yesterday FROM active
+  UNION ALL SELECT day + 1, customer_id, 0, 1 FROM active
+), per_customer AS (
+  SELECT day, customer_id, max(today) AS today, max(yesterday) AS yesterday FROM changes GROUP BY day, customer_id
+), days AS (
+  SELECT CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM span
 )
-SELECT day, count(*) FILTER (now) AS active, count(*) FILTER (now AND NOT before) AS gained,
-       count(*) FILTER (before AND NOT now) AS lost
-FROM days LEFT JOIN changes USING (day) GROUP BY day
+SELECT day, count(*) FILTER (today = 1) AS active, count(*) FILTER (today = 1 AND yesterday = 0) AS gained,
+       count(*) FILTER (today = 0 AND yesterday = 1) AS lost
+FROM days LEFT JOIN per_customer USING (day) GROUP BY day
