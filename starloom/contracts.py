@@ -6,6 +6,7 @@ contract; a value that does not fit its type becomes NULL.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -15,13 +16,27 @@ from pyspark.sql import types as T
 TYPES = {
     "string": T.StringType(),
     "int": T.IntegerType(),
+    "integer": T.IntegerType(),
     "bigint": T.LongType(),
+    "long": T.LongType(),
+    "float": T.FloatType(),
     "double": T.DoubleType(),
     "date": T.DateType(),
     "timestamp": T.TimestampType(),
 }
 
 
+def declared_type(name: str) -> T.DataType:
+    """The Spark type a contract names: one of TYPES, or decimal(p,s). Any
+    other name raises ValueError."""
+    if name in TYPES:
+        return TYPES[name]
+    decimal = re.fullmatch(r"decimal\((\d+), ?(\d+)\)", name)
+    if decimal and 0 < int(decimal[1]) <= 38 and int(decimal[2]) <= int(decimal[1]):
+        return T.DecimalType(int(decimal[1]), int(decimal[2]))
+    raise ValueError(f"contracts can't declare the type {name!r}")
+
+
 @dataclass(frozen=True)
 class Entity:
     """One shop entity: its raw columns, business key and survivor tie order."""
@@ -49,7 +64,7 @@ class Entity:
     @property
     def schema(self) -> T.StructType:
         """Declared raw schema, every field nullable, plus source_file."""
-        fields = [T.StructField(c, TYPES[t], True) for c, t in self.columns]
+        fields = [T.StructField(c, declared_type(t), True) for c, t in self.columns]
         fields.append(T.StructField("source_file", T.StringType(), True))
         return T.StructType(fields)
 

@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "gold_full_refresh": incremental.gold_full_refresh,
     "bronze_dimension_load": bronze.bronze_dimension_load,
     "bronze_fact_load": bronze.bronze_fact_load,
+    "bronze_csv_drop_load": bronze.bronze_csv_drop_load,
     "raw_to_gold_run": pipeline.raw_to_gold_run,
     "drop_export_csv": exports.drop_export_csv,
     "calendar_build": audits.calendar_build,

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.contracts import Entity
+from starloom.contracts import Entity, declared_type
 from starloom.functions.columns import batch_date, is_dirty_file
 from starloom.sources import fs
 
@@ -39,7 +39,7 @@ CSV_OPTIONS = {
 def typed(df: DataFrame, entity: Entity) -> DataFrame:
     """Select the contract's columns in order, each cast to its declared type;
     a value that does not fit becomes NULL. source_file is kept."""
-    cols: list[Column] = [F.col(c).try_cast(t).alias(c) for c, t in entity.columns]
+    cols: list[Column] = [F.col(c).try_cast(declared_type(t)).alias(c) for c, t in entity.columns]
     cols.append(F.col("source_file").cast("string").alias("source_file"))
     return df.select(*cols)
 
@@ -67,7 +67,18 @@ def read_drops(
     through: str | None = None,
 ) -> DataFrame:
     """The drops of an entity a run sees, typed by its contract."""
-    return select_drops(read_raw_table(spark, source_dir, entity), include_dirty, through)
+    rows = read_entity_drops(spark, source_dir, entity)
+    if rows is None:
+        raise FileNotFoundError(f"no drops of {entity.name} under {source_dir}")
+    return select_drops(rows, include_dirty, through)
+
+
+def read_entity_drops(spark: SparkSession, source_dir: str, entity: Entity) -> DataFrame | None:
+    """All drops of an entity: its parquet drop table if present, otherwise
+    its CSV drops. None when the entity has no drops."""
+    if fs.exists(spark, f"{source_dir.rstrip('/')}/{entity.raw_table}.parquet"):
+        return read_raw_table(spark, source_dir, entity)
+    return scan_csv_drops(spark, source_dir, entity)
 
 
 def drop_name(path: Column) -> Column:
@@ -79,6 +90,21 @@ def drop_name(path: Column) -> Column:
     return F.when(parent.rlike(r"\.csv$"), parent).otherwise(name)
 
 
+def _csv_drop_patterns(spark: SparkSession, drops_dir: str, entity: Entity) -> list[str]:
+    """Globs that match an entity's CSV drops, without those matching none."""
+    patterns = [f"{drops_dir.rstrip('/')}/{prefix}{entity.name}_*.csv" for prefix in ("", "source_file=")]
+    return [pattern for pattern in patterns if fs.glob(spark, pattern)]
+
+
+def csv_drop_names(spark: SparkSession, drops_dir: str, entity: Entity) -> DataFrame | None:
+    """The source_file of each of an entity's CSV drops, those without rows
+    included; None when there are none. File contents aren't read."""
+    patterns = _csv_drop_patterns(spark, drops_dir, entity)
+    if not patterns:
+        return None
+    return spark.read.format("binaryFile").load(patterns).select(drop_name(F.col("path")).alias("source_file")).distinct()
+
+
 def scan_csv_drops(spark: SparkSession, drops_dir: str, entity: Entity) -> DataFrame | None:
     """Read every ``<entity>_*.csv`` drop under drops_dir as one typed table,
     exported drops included.
@@ -87,8 +113,7 @@ def scan_csv_drops(spark: SparkSession, drops_dir: str, entity: Entity) -> DataF
     and cast to the contract type, so a bad cell becomes NULL rather than
     failing the row. Returns None when no drop exists (reported as skipped).
     """
-    patterns = [f"{drops_dir.rstrip('/')}/{prefix}{entity.name}_*.csv" for prefix in ("", "source_file=")]
-    patterns = [pattern for pattern in patterns if fs.glob(spark, pattern)]
+    patterns = _csv_drop_patterns(spark, drops_dir, entity)
     if not patterns:
         return None
     text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in entity.column_names])

@@ -104,6 +104,10 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def partitions(self, layer: str, name: str) -> DataFrame:
+        """The names of the partitioned table's partitions, one row each."""
+        return self.read(layer, _manifest(name)).select("partition")
+
     def write_partitioned(self, df: DataFrame, layer: str, name: str, by: str) -> int:
         """Replace the whole partitioned table; returns rows written."""
         return self._publish_partitions(df, layer, name, by, {})
