@@ -73,6 +73,7 @@ JOBS: dict[str, Job] = {
     "customer_churn_model": models.customer_churn_model,
     "churn_model_evaluation": models.churn_model_evaluation,
     "product_recommendations": models.product_recommendations,
+    "recommendation_hit_rate": models.recommendation_hit_rate,
     "product_demand_forecast": models.product_demand_forecast,
     "forecast_backtest": models.forecast_backtest,
     "daily_revenue": sales.daily_revenue,

@@ -30,8 +30,9 @@ def count_strictly_below(
     distinct values are range-bucketed by approximate quantiles; bucket totals
     give each bucket's offset and a window inside each bucket gives the rest.
     """
-    sign = -1 if descending else 1
-    keyed = df.withColumn("_rank_value", F.col(value).cast("double") * F.lit(sign))
+    # The value keeps its type: large keys that a double can't tell apart must
+    # not share a rank.
+    keyed = df.withColumn("_rank_value", -F.col(value) if descending else F.col(value))
     counts = keyed.where(F.col("_rank_value").isNotNull()).groupBy("_rank_value").agg(F.count(F.lit(1)).alias("_n"))
     # The distinct values are read twice (quantiles, then counts); keep them
     # in the shared checkpoint folder rather than recompute the input.

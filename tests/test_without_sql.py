@@ -229,3 +229,36 @@ def test_products_not_sold_lately_are_still_forecast(spark):
     found = models.demand_forecast(lines.withColumn("order_date", F.to_date("order_date")), 14)
     units = {r["product_id"]: r["units"] for r in found.groupBy("product_id").agg(F.sum("forecast_units").alias("units")).collect()}
     assert 0 < units[1] < units[2] < 14 and found.count() == 28
+
+
+def test_recommendations_follow_tastes(spark):
+    """Two groups of customers, each buying from 12 products of its own."""
+    rows = [(c, c * 10 + n, (c % 2) * 100 + (c + n * k) % 12 + 1, 1) for c in range(60) for n in range(4) for k in (1, 5)]
+    bought = spark.createDataFrame(rows, "customer_id bigint, order_id bigint, product_id bigint, quantity int")
+    found = models.recommend(bought, 10).collect()
+    assert len(found) == 600
+    assert all(r["product_id"] // 100 == r["customer_id"] % 2 for r in found)
+
+
+def test_hit_rate_matches_a_recount(spark, sf_small):
+    cutoff = "2024-09-30"
+    row = models.recommendation_hit_rate(spark, sf_small, cutoff).first()
+    silver = Silver(spark, sf_small)
+    orders = defaultdict(list)
+    for r in valid_orders(silver.orders).collect():
+        orders[r["customer_id"]].append((str(r["order_date"]), r["order_id"]))
+    lines, buyers = defaultdict(set), defaultdict(set)
+    for r in models.purchases(silver).collect():
+        lines[r["order_id"]].add(r["product_id"])
+        if str(r["order_date"]) <= cutoff:
+            buyers[r["product_id"]].add(r["customer_id"])
+    popular = set(sorted(buyers, key=lambda p: (-len(buyers[p]), p))[:10])
+    following = [min(o for o in own if o[0] > cutoff) for own in orders.values() if min(own)[0] <= cutoff < max(own)[0]]
+    assert row["customers"] == len(following)
+    assert row["popular_hits"] == sum(bool(lines[order] & popular) for _, order in following)
+    assert 0 < row["hits"] <= row["customers"] and row["hit_rate"] == row["hits"] / row["customers"]
+
+
+def test_large_keys_get_ranks_of_their_own(spark):
+    keys = spark.createDataFrame([(2**53 + i,) for i in range(4)], "k bigint")
+    assert sorted(r["n"] for r in count_strictly_below(keys, "k", "n").collect()) == [0, 1, 2, 3]
