@@ -36,7 +36,7 @@ JOBS: dict[str, Job] = {
     "raw_to_gold_run": pipeline.raw_to_gold_run,
     "drop_export_csv": exports.drop_export_csv,
     "calendar_build": audits.calendar_build,
-    "silver_key_tests": audits.silver_key_tests,
+    "silver_key_tests": pipeline.silver_key_tests,
     "quarantine_orders": audits.quarantine_orders,
     "quarantine_order_items": audits.quarantine_order_items,
     "quarantine_payments": audits.quarantine_payments,

@@ -21,7 +21,7 @@ from starloom.functions.columns import (
     weekday_name,
 )
 from starloom.operators.history import version_history
-from starloom.operators.quality import ENTITY_CHECKS, fails_any, key_tests, order_checks, quarantine
+from starloom.operators.quality import ENTITY_CHECKS, fails_any, order_checks, quarantine
 from starloom.plans import gold
 from starloom.plans.silver import Silver, _prepare
 from starloom.session import stored, tables_root
@@ -252,21 +252,6 @@ def key_skew_profile(spark: SparkSession, source_dir: str, top: int = 5) -> Data
 # --- silver-level audits ------------------------------------------------------
 
 
-def silver_key_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """unique and not_null on each silver key: twelve rows."""
-    s = Silver(spark, source_dir)
-    return key_tests(
-        {
-            "customers": (s.customers, "customer_id"),
-            "products": (s.products, "product_id"),
-            "dates": (s.dates, "date"),
-            "orders": (s.orders, "order_id"),
-            "order_items": (s.order_items, "order_item_id"),
-            "payments": (s.payments, "payment_id"),
-        }
-    )
-
-
 def orphan_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Broken references between silver tables: per check, child rows, rows
     whose value is missing (0 or NULL) and orphans without a parent row."""
