@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.llm.joins import broadcast_if_small, join_decisions
 from starloom.session import shared_dir
 
-#: Leading words in the tree.
+#: Leading words in the tree; shorter lines have fewer.
 DEPTH = 3
 #: Documents that a template must recur in to be dropped.
 MIN_DOCUMENTS = 5
@@ -28,7 +28,7 @@ FIXED_SHARE = 0.5
 VARIABLE = "<*>"
 
 
-_LEADING = r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){%d})" % (DEPTH - 1)
+_LEADING = r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){0,%d})" % (DEPTH - 1)
 
 
 def _words(line: Column | str) -> Column:
@@ -40,7 +40,7 @@ def _words(line: Column | str) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, line, content, leaf) for every line of enough words."""
+    """(doc_id, text_hash, line, content, leaf) for every line that has a word."""
     text = F.col("text").cast("string")
     lines = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
     # Spaces tell the number of words, and are faster to count.
@@ -86,7 +86,7 @@ def without_recurring_lines(documents: DataFrame) -> DataFrame:
     text without the lines whose template recurs in at least ``MIN_DOCUMENTS``
     different texts.
 
-    Lines of fewer than ``DEPTH`` words stay. A NULL text stays NULL and has no
+    Lines without words stay. A NULL text stays NULL and has no
     lines; an empty one has one. Repeated rows are treated alike.
     """
     dropped = recurring_lines(documents).groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("dropped")).checkpoint()

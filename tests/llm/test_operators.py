@@ -223,10 +223,16 @@ def test_lines_of_one_template_are_dropped(spark):
     texts = [t.replace("Own thought", f"{n} thinks of something else and") for t, n in zip(texts, names, strict=True)]
     documents = spark.createDataFrame([*enumerate(texts), (50, None), (51, "")], "doc_id bigint, text string")
     found = {row["doc_id"]: row for row in line_templates.without_recurring_lines(documents).collect()}
-    assert all(found[k]["text"] == "\n".join(texts[k].split("\n")[::2]) and found[k]["n_dropped"] == 1 for k in range(12))
+    assert all(found[k]["text"] == texts[k].split("\n")[0] and found[k]["n_dropped"] == 2 for k in range(12))
     assert (found[50]["text"], found[50]["n_lines"], found[51]["text"]) == (None, 0, "")
 
 
+def test_recurring_lines_of_one_or_two_words_are_dropped(spark):
+    texts = [f"{name} wrote this\nShare\n\nRead more\n  \n{name}" for name in ["Ann", "Bo", "Cy", "Di", "Ed"]]
+    found = line_templates.without_recurring_lines(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert {row["text"] for row in found} == {text.replace("Share\n", "").replace("Read more\n", "") for text in texts}
+
+
 def test_chat_windows_round_trip(spark):
     # Made-up turns; some imitate the template's marks.
     rng = random.Random(1)
