@@ -2,10 +2,12 @@
 
 Lines such as "Posted by Ann at 10:42" repeat with other names and times. A
 tree of fixed depth groups lines: by their number of spaces, then by their first
-words, with words that hold a digit taken as variable. Within such a leaf, a
-position keeps the words that many documents have there and generalises the
-rest to a placeholder. That gives each line a template, and lines whose
-template recurs across documents are dropped.
+words, with words that hold a digit taken as variable. A line's first template
+is the line itself without its numbers. Others keep the words that enough
+documents of the leaf have at their position, and generalise the rest to a
+placeholder: first the rare words, then more and more common ones, since a
+frequent name or place is still a variable. Lines with a template that recurs
+across documents are dropped.
 """
 
 from __future__ import annotations
@@ -20,9 +22,8 @@ from starloom.session import shared_dir
 DEPTH = 3
 #: Documents that a template must recur in to be dropped.
 MIN_DOCUMENTS = 5
-#: Share of a leaf's documents that a word needs to stay in the template. So
-#: a position keeps ten words at most.
-KEPT_SHARE = 0.1
+#: A word's level rises by one each time this many times as many texts have it.
+LEVEL = 4
 #: Share of a template's positions that must be words.
 FIXED_SHARE = 0.5
 VARIABLE = "<*>"
@@ -39,6 +40,16 @@ def _words(line: Column | str) -> Column:
     )
 
 
+def _named(words: Column | str) -> Column:
+    """How many of the words are not variable."""
+    return F.size(F.filter(words, lambda word: word != VARIABLE))
+
+
+def _is_template(template: str) -> Column:
+    """Whether enough of it is fixed."""
+    return _named(template) >= F.size(template) * FIXED_SHARE
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """(doc_id, text_hash, line, content, leaf) for every line that has a word."""
     text = F.col("text").cast("string")
@@ -49,36 +60,52 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.withColumn("leading", leading).where("leading != ''").withColumn("leaf", F.xxhash64(spaces, _words("leading"))).drop("leading")
 
 
+def _recurring(templates: DataFrame) -> DataFrame:
+    """Templates of at least ``MIN_DOCUMENTS`` different texts: template, documents."""
+    texts = templates.select("template", "text_hash").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("documents"))
+    return texts.where(F.col("documents") >= MIN_DOCUMENTS)
+
+
+def _general_templates(inside: DataFrame) -> DataFrame:
+    """Templates of lines (form, leaf, words, text_hash) in which rare words are
+    variable: form, template. A form has one for each level of its words."""
+    words = inside.select("leaf", "text_hash", F.posexplode("words").alias("position", "word")).where(F.col("word") != VARIABLE)
+    texts = words.distinct().groupBy("leaf", "position", "word").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= MIN_DOCUMENTS)
+    level = F.floor(F.log(float(LEVEL), F.col("texts") / MIN_DOCUMENTS)).cast("int")
+    kept = texts.select("leaf", "position", "word", level.alias("level")).checkpoint()
+    forms = inside.select("form", "leaf", "words").distinct()
+    found = (
+        forms.select("form", "leaf", F.posexplode("words").alias("position", "word"))
+        .join(broadcast_if_small(kept), ["leaf", "position", "word"])
+        .groupBy("form").agg(F.map_from_entries(F.collect_list(F.struct("position", "level"))).alias("levels"))
+    )
+    # One row for each level that the form's words have.
+    each = forms.join(found, "form").withColumn("least", F.explode(F.array_distinct(F.map_values("levels"))))
+    stays = lambda word, position: F.when(F.coalesce(F.element_at("levels", position), F.lit(-1)) >= F.col("least"), word).otherwise(VARIABLE)
+    general = each.withColumn("template", F.transform("words", stays)).where(F.col("template") != F.col("words"))
+    return general.where(_is_template("template")).select("form", F.concat_ws(" ", "template").alias("template"))
+
+
 def recurring_lines(documents: DataFrame) -> DataFrame:
-    """Lines whose template recurs: doc_id, text_hash, line (from 0), template
-    and its number of documents. Texts that are equal count as one document."""
+    """Lines with a template that recurs: doc_id, text_hash, line (from 0),
+    template and its number of documents; a line may have several. Texts that
+    are equal count as one document."""
     shared_dir(documents.sparkSession)
     lines = _lines(documents)
     leaves = (
         lines.select("leaf", "text_hash").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("leaf_documents"))
-        .where(F.col("leaf_documents") >= MIN_DOCUMENTS)
+        .where(F.col("leaf_documents") >= MIN_DOCUMENTS).select("leaf")
         .checkpoint()
     )
-    inside = lines.join(broadcast_if_small(leaves), "leaf").withColumn("words", _words("content")).drop("content").checkpoint()
-    fixed = (
-        inside.select("leaf", "leaf_documents", "text_hash", F.posexplode("words").alias("position", "word"))
-        .where(F.col("word") != VARIABLE)
-        .groupBy("leaf", "leaf_documents", "position", "word")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where((F.col("n") >= F.col("leaf_documents") * KEPT_SHARE) & (F.col("n") > 1))
-        .groupBy("leaf")
-        .agg(F.collect_list(F.concat_ws(" ", "position", "word")).alias("fixed"))
-    )
-    kept = lambda word, position: F.when(F.array_contains("fixed", F.concat_ws(" ", position, word)), word).otherwise(VARIABLE)
-    templates = inside.join(fixed, "leaf").withColumn("template", F.transform("words", kept)).where(
-        F.size(F.filter("template", lambda word: word != VARIABLE)) >= F.size("template") * FIXED_SHARE
-    )
-    templates = templates.select("doc_id", "text_hash", "line", F.concat_ws(" ", "template").alias("template")).checkpoint()
-    common = (
-        templates.select("template", "text_hash").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("documents"))
-        .where(F.col("documents") >= MIN_DOCUMENTS)
-    )
-    return templates.join(common, "template").select("doc_id", "text_hash", "line", "template", "documents")
+    inside = lines.join(broadcast_if_small(leaves), "leaf").withColumn("words", _words("content"))
+    inside = inside.withColumn("form", F.xxhash64("leaf", "words")).checkpoint()
+    # Lines that are mostly numbers have to recur as they are.
+    own = F.when(_named("words") >= F.size("words") * FIXED_SHARE, F.concat_ws(" ", "words")).otherwise(F.col("content"))
+    columns = ["doc_id", "text_hash", "line", "template"]
+    templates = inside.withColumn("template", own).select(*columns)
+    general = _general_templates(inside).checkpoint()
+    templates = templates.unionByName(inside.join(broadcast_if_small(general), "form").select(*columns)).checkpoint()
+    return templates.join(_recurring(templates), "template").select(*columns, "documents")
 
 
 def without_recurring_lines(documents: DataFrame) -> DataFrame:

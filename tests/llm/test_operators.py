@@ -233,6 +233,16 @@ def test_recurring_lines_of_one_or_two_words_are_dropped(spark):
     assert {row["text"] for row in found} == {text.replace("Share\n", "").replace("Read more\n", "") for text in texts}
 
 
+def test_a_recurring_line_is_found_however_large_its_leaf_is(spark):
+    line, other = "Click here to read the full story", "Click here to buy tickets for tonight"
+    cities = ["Rome", "Oslo", "Bern", "Kyiv", "Riga"]
+    texts = [f"{line}\nbody {'x' * k}" for k in range(6)] + [f"{other}\nbody {'y' * k}" for k in range(100)]
+    # Each city is common at its place, but hardly any pair of them.
+    texts += [f"All our daily trains from {a} straight to {b} today\nbody {a}{b}" for a in cities for b in cities]
+    found = line_templates.without_recurring_lines(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert {row["text"] for row in found} == {text.split("\n")[1] for text in texts}
+
+
 def test_chat_windows_round_trip(spark):
     # Made-up turns; some imitate the template's marks.
     rng = random.Random(1)
