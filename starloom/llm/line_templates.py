@@ -24,8 +24,12 @@ DEPTH = 3
 MIN_DOCUMENTS = 5
 #: A word's level rises by one each time this many times as many texts have it.
 LEVEL = 4
-#: Share of a template's positions that must be words.
+#: Share of a template's positions that must be words. Where other words than
+#: numbers vary, only positions after the leading words count.
 FIXED_SHARE = 0.5
+#: Positions after the leading words where such lines must have the same word,
+#: or all a number. Ordinary sentences often share a beginning and a few words.
+AGREEING = 4
 VARIABLE = "<*>"
 
 
@@ -45,9 +49,12 @@ def _named(words: Column | str) -> Column:
     return F.size(F.filter(words, lambda word: word != VARIABLE))
 
 
-def _is_template(template: str) -> Column:
-    """Whether enough of it is fixed."""
-    return _named(template) >= F.size(template) * FIXED_SHARE
+def _is_template(template: str, words: str) -> Column:
+    """Whether lines that differ in more than numbers are still of one kind. The
+    leading words are equal in all of a leaf and prove nothing."""
+    after = F.slice(template, DEPTH + 1, F.size(template))
+    numbers = F.size(F.filter(F.slice(words, DEPTH + 1, F.size(words)), lambda word: word == VARIABLE))
+    return (_named(after) >= F.size(after) * FIXED_SHARE) & (_named(after) + numbers >= AGREEING)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -69,6 +76,8 @@ def _recurring(templates: DataFrame) -> DataFrame:
 def _general_templates(inside: DataFrame) -> DataFrame:
     """Templates of lines (form, leaf, words, text_hash) in which rare words are
     variable: form, template. A form has one for each level of its words."""
+    # Shorter lines can't agree in enough places.
+    inside = inside.where(F.size("words") >= DEPTH + AGREEING)
     words = inside.select("leaf", "text_hash", F.posexplode("words").alias("position", "word")).where(F.col("word") != VARIABLE)
     texts = words.distinct().groupBy("leaf", "position", "word").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= MIN_DOCUMENTS)
     level = F.floor(F.log(float(LEVEL), F.col("texts") / MIN_DOCUMENTS)).cast("int")
@@ -83,7 +92,7 @@ def _general_templates(inside: DataFrame) -> DataFrame:
     each = forms.join(found, "form").withColumn("least", F.explode(F.array_distinct(F.map_values("levels"))))
     stays = lambda word, position: F.when(F.coalesce(F.element_at("levels", position), F.lit(-1)) >= F.col("least"), word).otherwise(VARIABLE)
     general = each.withColumn("template", F.transform("words", stays)).where(F.col("template") != F.col("words"))
-    return general.where(_is_template("template")).select("form", F.concat_ws(" ", "template").alias("template"))
+    return general.where(_is_template("template", "words")).select("form", F.concat_ws(" ", "template").alias("template"))
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
@@ -105,7 +114,7 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     templates = inside.withColumn("template", own).select(*columns)
     general = _general_templates(inside).checkpoint()
     templates = templates.unionByName(inside.join(broadcast_if_small(general), "form").select(*columns)).checkpoint()
-    return templates.join(_recurring(templates), "template").select(*columns, "documents")
+    return templates.join(broadcast_if_small(_recurring(templates).checkpoint()), "template").select(*columns, "documents")
 
 
 def without_recurring_lines(documents: DataFrame) -> DataFrame:

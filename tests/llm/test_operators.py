@@ -243,6 +243,13 @@ def test_a_recurring_line_is_found_however_large_its_leaf_is(spark):
     assert {row["text"] for row in found} == {text.split("\n")[1] for text in texts}
 
 
+def test_sentences_with_the_same_beginning_stay(spark):
+    ends = ["dream", "mistake", "secret", "joke", "gift", "trap"]
+    texts = [f"It was a {end}\nIt was the end of the {end}\n{end}" for end in ends]
+    found = line_templates.without_recurring_lines(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert {row["text"] for row in found} == set(texts)
+
+
 def test_chat_windows_round_trip(spark):
     # Made-up turns; some imitate the template's marks.
     rng = random.Random(1)
