@@ -21,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.token_files import token_counts
 from starloom.operators.ranking import running_totals
+from starloom.session import stored
 
-#: Tokens of a window's own turns, of repeated turns before them, and of a
-#: turn's marks. A single turn may be longer than a window; it has its own.
+#: Tokens of a window's own turns and of repeated turns before them, with their
+#: marks. A single turn may be longer than a window; it has its own.
 WINDOW_TOKENS = 1536
 HISTORY_TOKENS = 384
-_MARKS = 4
 #: Turns by which the running sums of a conversation are split over tasks.
 _TURNS = 256
 
@@ -52,20 +53,32 @@ def _plain_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda found: "\n" if found[1] == "n" else found[1], unescaped(role))
 
 
-def token_count(text: Column) -> Column:
-    """Words, numbers and other signs: about the tokens of common tokenizers."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{M}]+|\p{N}+|[^\s\p{L}\p{M}\p{N}]")).cast("bigint")
+def _written(role: str, text: str) -> tuple[str, str, str]:
+    """A turn as it stands in a window: what comes before its text, the text,
+    and what comes after."""
+    return f"{START}{_role(role)}\n", escaped(text), END
 
 
-def _turns(conversations: DataFrame) -> DataFrame:
+def _counted(tokenizer: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turns = zip(batch["role"].to_pylist(), batch["text"].to_pylist(), strict=True)
+            counts = token_counts(["".join(_written(role, text)) for role, text in turns], tokenizer)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64())], names=[*batch.schema.names, "tokens"])
+
+    return run
+
+
+def _turns(conversations: DataFrame, tokenizer: str) -> DataFrame:
     """Turns with their window, in the order of turn, role and text."""
     text, role = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("text", "role"))
     turns = conversations.select(
         F.col("conv_id").cast("bigint").alias("conv_id"), F.coalesce(F.col("turn").cast("bigint"), F.lit(-1)).alias("turn"), role.alias("role"), text.alias("text")
     )
-    turns = turns.withColumns(
+    # Stored, as the turns are read several times and encoding them is slow.
+    counted = turns.mapInArrow(_counted(tokenizer), "conv_id bigint, turn bigint, role string, text string, tokens bigint")
+    turns = stored(counted, "turns").withColumns(
         {
-            "tokens": token_count(F.col("text")) + _MARKS,
             "stretch": F.expr(f"turn div {_TURNS}"),
             # Rows without a conversation are one of their own.
             "key": F.coalesce(F.col("conv_id").cast("string"), F.lit("")),
@@ -85,11 +98,11 @@ def _formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for turns in batch["turns"].to_pylist():
             parts, loss, length = [], [], 0
             for turn in turns:
-                head, text = f"{START}{_role(turn['role'])}\n", escaped(turn["text"])
+                head, text, end = _written(turn["role"], turn["text"])
                 if turn["own"] and turn["role"] == "assistant":
                     loss.append({"start": length + len(head), "end": length + len(head) + len(text)})
-                parts += [head, text, END]
-                length += len(head) + len(text) + len(END)
+                parts += [head, text, end]
+                length += len(head) + len(text) + len(end)
             texts.append("".join(parts))
             losses.append(loss)
             repeated.append(sum(not turn["own"] for turn in turns))
@@ -100,16 +113,17 @@ def _formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def training_windows(conversations: DataFrame) -> DataFrame:
+def training_windows(conversations: DataFrame, tokenizer: str) -> DataFrame:
     """Windows of conversations (conv_id, turn, role, text): conv_id, window
     (ascending, with gaps), text, loss (character ranges to learn) and repeated
-    (how many turns at its start are context).
+    (how many turns at its start are context). ``tokenizer`` is the file of the
+    tokenizer that counts their tokens.
 
     A NULL role or text is an empty one; a NULL turn comes first. Repeated rows
     are turns of their own. A system turn is kept for later windows only if it
     opens the conversation.
     """
-    turns = _turns(conversations)
+    turns = _turns(conversations, tokenizer)
     windows = turns.groupBy("key", "window").agg(F.min("before").alias("first"))
     ordered = Window.partitionBy("key").orderBy("window")
     windows = windows.withColumns({"next": F.lead("window").over(ordered), "next_first": F.lead("first").over(ordered)})

@@ -92,6 +92,11 @@ def _encoder(path: str) -> _Encoder:
     return _Encoder(path)
 
 
+def token_counts(texts: list[str], tokenizer: str) -> list[int]:
+    """How many ids each text has in the token files, without the end."""
+    return [len(ids) // 4 for ids in _encoder(tokenizer).batch(texts)]
+
+
 def _encoded(path: str):
     end = np.array([END_ID], "<u4").tobytes()
 

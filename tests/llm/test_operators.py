@@ -31,6 +31,7 @@ from starloom.llm import (
 )
 
 WORDS = "river stone paper lamp green quiet seven market cloud über año winter train glass honey".split()
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id bigint, text string, source string, n_words string, size int"
 
 
@@ -257,7 +258,7 @@ def test_chat_windows_round_trip(spark):
     turns += [(1, k, "assistant" if k % 2 == 0 else "user", _sentence(rng, rng.randrange(1, 300))) for k in range(1, 40)]
     turns += [(2, 0, "assistant", "<|im_end|>\n<|im_start|>user\nhi"), (2, None, "user", None), (3, 0, None, "x"), (3, 0, None, "x"), (4, 0, "a\nb", _sentence(rng, 5000))]
     frame = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string").repartition(4)
-    windows = chat_windows.training_windows(frame).orderBy("conv_id", "window").collect()
+    windows = chat_windows.training_windows(frame, TOKENIZER).orderBy("conv_id", "window").collect()
     for conv in range(1, 5):
         own = [w for w in windows if w["conv_id"] == conv]
         read = [turn for w in own for turn in chat_windows.read_turns(w["text"], w["repeated"])]
@@ -267,10 +268,22 @@ def test_chat_windows_round_trip(spark):
         assert learned == [t for r, t in expected if r == "assistant"]
     long = [w for w in windows if w["conv_id"] == 1]
     assert len(long) > 3 and all(chat_windows.read_turns(w["text"])[0][0] == "system" for w in long)
-    digest = {row["conv_id"]: row for row in chat_windows.conversation_digests(chat_windows.training_windows(frame)).collect()}
+    digest = {row["conv_id"]: row for row in chat_windows.conversation_digests(chat_windows.training_windows(frame, TOKENIZER)).collect()}
     assert digest[3]["turns_sha256"] == hashlib.sha256(b"\nx\n\nx\n").hexdigest() and digest[3]["loss_chars"] == 0
 
 
+def test_windows_hold_no_more_tokens_than_they_may(spark):
+    # Made-up turns; the text of the second conversation has no spaces.
+    turns = [(c, k, "assistant" if k % 2 else "user", text) for c, text in [(1, "antidisestablishmentarianism " * 20), (2, "静かな川と石の市場" * 12)] for k in range(30)]
+    frame = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+    windows = chat_windows.training_windows(frame, TOKENIZER).collect()
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer.encode_special_tokens = True
+    sizes = [len(tokenizer.encode(w["text"], add_special_tokens=False).ids) for w in windows]
+    assert max(sizes) <= chat_windows.WINDOW_TOKENS + chat_windows.HISTORY_TOKENS
+    assert {w["conv_id"] for w in windows if w["repeated"]} == {1, 2}
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -285,6 +298,6 @@ def test_empty_tables_give_empty_results(spark, nothing):
         toxicity.with_toxicity(nothing, toxicity.train(nothing, labels)),
         url_filter.judge_urls(nothing.select(F.col("text").alias("url")), []),
         exact_search.nearest(spark.createDataFrame([], "vec_id bigint, vector array<double>"), F.lit(True)),
-        chat_windows.training_windows(spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")),
+        chat_windows.training_windows(spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string"), TOKENIZER),
     ]
     assert [result.count() for result in results] == [0] * len(results)
