@@ -12,6 +12,7 @@ from starloom.llm import (
     exact_search,
     jaccard_join,
     line_templates,
+    page_text,
     source_mix,
     substring_dedup,
     token_files,
@@ -90,3 +91,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     1/256."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", exact_search.on_grid("embedding", 256).alias("vector"))
     return exact_search.nearest(vectors, F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.main_texts(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
