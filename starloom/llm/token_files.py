@@ -15,76 +15,100 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm.words import text_values
 from starloom.session import run_folder, shared_dir
 
 END_ID = 0
 STRIPE_BYTES = 16 << 20
-#: Pieces whose ids a process remembers, and texts encoded at a time.
-_REMEMBERED = 1_000_000
-_TEXTS = 200
+#: Pieces whose ids a process remembers, bytes of the longest, and bytes of the
+#: texts that are encoded together.
+_REMEMBERED = 1_500_000
+_PIECE_BYTES = 64
+_BYTES = 4 << 20
 #: White space that a tokenizer may take together, where a text isn't cut.
-_WIDE_SPACE = re.compile(r"\s\s")
+_WIDE_SPACE = r"[\s\pZ\x0B\x1C-\x1F\x{85}]{2}"
+_SPACE, _FEED = b" \n"
 
 
 class _Encoder:
-    """The tokenizer's ids of a text, piece by piece.
+    """The tokenizer's ids of texts, piece by piece.
 
     A byte-level BPE tokenizer splits texts before it merges bytes: around a
     lone line feed, and before a lone space. So a text's ids are those of its
-    words, and words repeat; each is encoded once. Texts with several white
-    space characters in a row are encoded whole.
+    words, and words repeat; each is encoded once. A text with several white
+    space characters in a row, or with a token that the tokenizer looks for
+    before it splits, is a single piece.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        # The names of special tokens are ordinary text in a document.
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "|".join([_WIDE_SPACE, *added])
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode many words in one call, a line each."""
         (feed,) = self._encode(["\n"])[0]
-        lone = [piece for piece in pieces if not piece or piece[-1].isspace()]
-        words = list(pieces.difference(lone))
-        # Many words in one call, a line each.
-        lines = ["\n".join(words[k : k + 1000]) for k in range(0, len(words), 1000)]
+        lines = [b"\n".join(words[k : k + 1000]).decode() for k in range(0, len(words), 1000)]
         ids = np.array([x for line in self._encode(lines) for x in (*line, feed)], "<u4")
         ends = np.flatnonzero(ids == feed)
         packed, starts = ids.tobytes(), np.append(0, ends + 1)[:-1]
         self.known.update(zip(words, (packed[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)), strict=True))
-        self.known.update((piece, np.array(x, "<u4").tobytes()) for piece, x in zip(lone, self._encode(lone), strict=True))
-
-    def batch(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        for start in range(0, len(texts), _TEXTS):
-            cut = [None if _WIDE_SPACE.search(text) else _pieces(text) for text in texts[start : start + _TEXTS]]
-            wanted = {piece for pieces in cut if pieces for piece in pieces}
-            if fresh := wanted.difference(self.known):
-                self._learn(fresh if len(self.known) <= _REMEMBERED else wanted)
-            for text, pieces in zip(texts[start:], cut, strict=False):
-                if pieces is None:
-                    yield np.array(self._encode([text])[0], "<u4").tobytes()
-                else:
-                    yield b"".join(map(self.known.__getitem__, pieces))
-
-
-def _pieces(text: str) -> list[str]:
-    """Words with the space before them, and line feeds."""
-    pieces: list[str] = []
-    for line in text.split("\n"):
-        first, *rest = line.split(" ")
-        pieces += ["\n", first, *[" " + word for word in rest]]
-    return pieces[1:]
+
+    def _ids(self, pieces: list[bytes], uncut: set[int]) -> list[bytes]:
+        """The ids of different pieces as little-endian 32-bit integers. Some of
+        them are texts that weren't cut."""
+        if len(self.known) > _REMEMBERED // 2:
+            # Words that recur move to the new half; the others are forgotten.
+            self.known, self.older = {}, self.known
+        found = list(map(self.known.get, pieces))
+        missing = [k for k, ids in enumerate(found) if ids is None]
+        self.known.update((pieces[k], self.older[pieces[k]]) for k in missing if pieces[k] in self.older)
+        fresh = [k for k in missing if pieces[k] not in self.known]
+        lone = [k for k in fresh if k in uncut or len(pieces[k]) > _PIECE_BYTES or pieces[k][-1:].isspace()]
+        self._learn([pieces[k] for k in sorted(set(fresh).difference(lone))])
+        for k, ids in zip(lone, self._encode([pieces[k].decode() for k in lone]), strict=True):
+            found[k] = np.array(ids, "<u4").tobytes()
+        return [self.known[piece] if ids is None else ids for piece, ids in zip(pieces, found, strict=True)]
+
+    def _together(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        first, last = int(offsets[0]), int(offsets[-1])
+        if first == last:
+            return np.zeros(0, "<u4"), np.zeros(len(texts), np.int64)
+        offsets, data = offsets - first, texts.buffers()[2].slice(first, last - first)
+        letters = np.frombuffer(data, np.uint8)
+        feeds = letters == _FEED
+        starts = feeds | (letters == _SPACE)
+        starts[1:] |= feeds[:-1]
+        uncut = np.flatnonzero(pc.match_substring_regex(texts, self.uncut).to_numpy(zero_copy_only=False))
+        for k in uncut.tolist():
+            starts[offsets[k] : offsets[k + 1]] = False
+        starts[offsets[offsets < len(letters)]] = True
+        cuts = np.append(np.flatnonzero(starts), len(letters)).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data]).dictionary_encode()
+        which = pieces.indices.to_numpy()
+        packed = self._ids(pieces.dictionary.to_pylist(), set(which[np.searchsorted(cuts, offsets[uncut])].tolist()))
+        # The ids of each piece, from those of the different ones.
+        ids = pa.array(packed, pa.binary()).take(pieces.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int32)[: len(ids) + 1] // 4
+        return np.frombuffer(ids.buffers()[2], "<u4")[: ends[-1]], np.diff(ends[np.searchsorted(cuts, offsets)])
+
+    def batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+        found = [self._together(texts.slice(a, b - a)) for a, b in zip(cuts, cuts[1:], strict=False)]
+        return np.concatenate([ids for ids, _ in found]), np.concatenate([counts for _, counts in found])
 
 
 @lru_cache(maxsize=1)
@@ -94,39 +118,41 @@ def _encoder(path: str) -> _Encoder:
 
 def token_counts(texts: list[str], tokenizer: str) -> list[int]:
     """How many ids each text has in the token files, without the end."""
-    return [len(ids) // 4 for ids in _encoder(tokenizer).batch(texts)]
+    return _encoder(tokenizer).batch(pa.array(texts, pa.string()))[1].tolist()
 
 
 def _encoded(path: str):
-    end = np.array([END_ID], "<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
         for batch in batches:
-            texts = [(text or b"").decode() for text in text_values(batch["text"])]
-            ids = [np.frombuffer(found + end, "<i4") for found in _encoder(path).batch(texts)]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            values = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+            ids, counts = _encoder(path).batch(batch["text"])
+            ends = np.cumsum(counts)
+            values = np.insert(ids, ends, END_ID).view("<i4")
+            offsets = np.append(0, ends + np.arange(1, len(ends) + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["shard"], lists], names=["doc_id", "shard", "ids"])
+            places = pa.array(np.arange(written, written + len(batch)))
+            written += len(batch)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["shard"], places, lists], names=["doc_id", "shard", "place", "ids"])
 
     return run
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str) -> None:
     """Encode whole texts, end each document with id 0, and write (doc_id,
-    shard, ids) as ORC in ascending order of doc_id, NULL first. A shard is one
-    task's range of ids. A NULL text is an empty one.
+    shard, place, ids) as ORC in ascending order of doc_id, NULL first. A shard is
+    one task's range of ids, and place a row's number in it. A NULL text is an
+    empty one.
 
     Rows are dealt by doc_id and text, so a doc_id that repeats without end
     still spreads over shards.
     """
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     (
-        documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+        documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("shard", F.spark_partition_id())
-        .mapInArrow(_encoded(tokenizer), "doc_id bigint, shard int, ids array<int>")
+        .mapInArrow(_encoded(tokenizer), "doc_id bigint, shard int, place bigint, ids array<int>")
         .write.option("compression", "zstd")
         .option("orc.create.index", "true")
         .option("orc.bloom.filter.columns", "doc_id")
@@ -149,21 +175,21 @@ def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = [np.asarray(row.values.to_numpy(), "<u4") for row in batch["ids"]]
         sums = pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64())
         sizes = pa.array([len(x) for x in ids], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["shard"], sizes, sums], names=["doc_id", "shard", "n_tokens", "ids_crc32"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["shard"], batch["place"], sizes, sums], names=["doc_id", "shard", "place", "n_tokens", "ids_crc32"])
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Where each document lies in the corpus' row of tokens, from the files:
     doc_id, start, n_tokens, and ids_crc32 of the ids as unsigned 32-bit
-    little-endian integers. Repeated doc_ids follow each other."""
+    little-endian integers. Rows of one doc_id follow each other as in the files."""
     shared_dir(spark)
     # Four numbers a document, stored because they are read twice.
-    rows = spark.read.orc(path).mapInArrow(_digested, "doc_id bigint, shard int, n_tokens bigint, ids_crc32 bigint").checkpoint()
+    rows = spark.read.orc(path).mapInArrow(_digested, "doc_id bigint, shard int, place bigint, n_tokens bigint, ids_crc32 bigint").checkpoint()
     earlier = (Window.unboundedPreceding, -1)
     # A shard's row for each shard: as many rows as the writer had tasks.
     shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
     before = shards.select("shard", F.coalesce(F.sum("tokens").over(Window.orderBy("shard").rowsBetween(*earlier)), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("shard").orderBy("doc_id", "ids_crc32", "n_tokens").rowsBetween(*earlier)
+    inside = Window.partitionBy("shard").orderBy("place").rowsBetween(*earlier)
     return (
         rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
         .join(before, "shard")

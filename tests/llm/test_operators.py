@@ -131,7 +131,6 @@ def test_many_benchmark_blocks_find_the_same(documents, monkeypatch):
 def test_token_files_hold_the_tokenizers_ids(spark, documents, rows, scratch_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     odd = [" ", "\n", " a  b \n c", "it's\n\nfine ", "a  b", "<|endoftext|>", "1 2\t3"]
     rows = [(doc, text) for doc, text, *_ in rows] + [(900 + k, text) for k, text in enumerate(odd)]
     token_files.write_tokens(spark.createDataFrame(rows, "doc_id bigint, text string"), f"{scratch_dir}/t", path)
@@ -278,7 +277,6 @@ def test_windows_hold_no_more_tokens_than_they_may(spark):
     frame = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
     windows = chat_windows.training_windows(frame, TOKENIZER).collect()
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     sizes = [len(tokenizer.encode(w["text"], add_special_tokens=False).ids) for w in windows]
     assert max(sizes) <= chat_windows.WINDOW_TOKENS + chat_windows.HISTORY_TOKENS
     assert {w["conv_id"] for w in windows if w["repeated"]} == {1, 2}
