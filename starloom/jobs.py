@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import audits, baskets, bronze, customers, estimates, exports, incremental, layers, models, pipeline, sales
+from starloom.plans import audits, baskets, bronze, customers, daily_loads, estimates, exports, incremental, layers, models, pipeline, sales
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
     "bronze_csv_drop_load": bronze.bronze_csv_drop_load,
     "raw_to_gold_run": pipeline.raw_to_gold_run,
     "drop_export_csv": exports.drop_export_csv,
+    "silver_daily_loads": daily_loads.silver_daily_loads,
     "calendar_build": audits.calendar_build,
     "silver_key_tests": pipeline.silver_key_tests,
     "quarantine_orders": audits.quarantine_orders,

@@ -70,11 +70,16 @@ SILVER_COLUMNS = {
 }
 
 
-def _prepare(raw: DataFrame, entity: C.Entity, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Raw columns (and ``carry`` columns present) plus source_file, NULLs
-    filled, one survivor per key."""
+def filled_rows(raw: DataFrame, entity: C.Entity, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Raw columns (and ``carry`` columns present) plus source_file, with NULLs
+    filled."""
     cols = [c for c in entity.column_names + list(carry) if c in raw.columns] + ["source_file"]
-    filled = fill_nulls_by_type(raw.select(*cols), exclude=entity.no_fill + ("source_file",))
+    return fill_nulls_by_type(raw.select(*cols), exclude=entity.no_fill + ("source_file",))
+
+
+def _prepare(raw: DataFrame, entity: C.Entity, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The filled rows cut to one survivor per key."""
+    filled = filled_rows(raw, entity, carry)
     return keep_latest(filled, [entity.key], [c for c in entity.tie_order if c in filled.columns])
 
 
@@ -82,15 +87,14 @@ def _finish(df: DataFrame, entity: C.Entity, run_at: dt.datetime | None) -> Data
     return conform(add_lineage(df, entity.name, run_at), SILVER_COLUMNS[entity.name] + LINEAGE)
 
 
-def silver_customers(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
+def _customers(df: DataFrame) -> DataFrame:
     """Names split and title-cased, email lower-cased, join date parsed."""
-    df = _prepare(raw, C.CUSTOMERS)
     if "customer_name" in df.columns:
         first, last, full = name_parts(F.col("customer_name"))
     else:
         # Schema drift: without a name column the name parts stay NULL.
         first = last = full = F.lit(None).cast("string")
-    df = df.withColumns(
+    return df.withColumns(
         {
             "first_name": first,
             "last_name": last,
@@ -99,49 +103,77 @@ def silver_customers(raw: DataFrame, run_at: dt.datetime | None = None) -> DataF
             "join_date": strict_date("join_date"),
         }
     )
-    return _finish(df, C.CUSTOMERS, run_at)
 
 
-def silver_products(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
+def _products(df: DataFrame) -> DataFrame:
     """Name and category lower-cased (not trimmed); list price kept NULL."""
-    df = _prepare(raw, C.PRODUCTS).withColumns(
+    return df.withColumns(
         {"product_name": F.lower("product_name"), "category": F.lower("category"), "price": money("price")}
     )
-    return _finish(df, C.PRODUCTS, run_at)
 
 
-def silver_dates(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
+def _dates(df: DataFrame) -> DataFrame:
     """One row per distinct raw date text, parsed; names lower-cased."""
-    df = _prepare(raw, C.DATES).withColumns(
+    return df.withColumns(
         {"date": strict_date("date"), "day_of_week": F.lower("day_of_week"), "month": F.lower("month")}
     )
-    return _finish(df, C.DATES, run_at)
 
 
-def silver_orders(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
+def _orders(df: DataFrame) -> DataFrame:
     """Order date parsed, total as exact money; nothing filtered."""
-    df = _prepare(raw, C.ORDERS).withColumns(
+    return df.withColumns(
         {"order_date": strict_date("order_date"), "total_amount": money("total_amount")}
     )
-    return _finish(df, C.ORDERS, run_at)
 
 
-def silver_order_items(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
+def _order_items(df: DataFrame) -> DataFrame:
     """Unit price as money and the exact line total quantity x price."""
-    drift = {"quantity": (T.IntegerType(), 0), "price": (T.DoubleType(), 0.0)}
-    df = _prepare(ensure_columns(raw, drift), C.ORDER_ITEMS, carry=("item_total",))
     # A supplied line total (filled to 0 when NULL) is kept unless it is 0.
     supplied = F.col("item_total") if "item_total" in df.columns else F.lit(None)
-    df = df.withColumns({"price": money("price")}).withColumn("item_total", derive_line_total(supplied, "quantity", "price"))
-    return _finish(df, C.ORDER_ITEMS, run_at)
+    return df.withColumns({"price": money("price")}).withColumn("item_total", derive_line_total(supplied, "quantity", "price"))
 
 
-def silver_payments(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
+def _payments(df: DataFrame) -> DataFrame:
     """Payment date parsed, amount as exact money; nothing filtered."""
-    df = _prepare(raw, C.PAYMENTS).withColumns(
-        {"payment_date": strict_date("payment_date"), "payment_amount": money("payment_amount")}
-    )
-    return _finish(df, C.PAYMENTS, run_at)
+    return df.withColumns({"payment_date": strict_date("payment_date"), "payment_amount": money("payment_amount")})
+
+
+#: From a key's surviving raw row, with NULLs filled, to its silver row. Each
+#: leaves other columns as they are.
+SHAPES = {
+    "customers": _customers,
+    "products": _products,
+    "dates": _dates,
+    "orders": _orders,
+    "order_items": _order_items,
+    "payments": _payments,
+}
+
+
+def silver_customers(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
+    return _finish(_customers(_prepare(raw, C.CUSTOMERS)), C.CUSTOMERS, run_at)
+
+
+def silver_products(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
+    return _finish(_products(_prepare(raw, C.PRODUCTS)), C.PRODUCTS, run_at)
+
+
+def silver_dates(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
+    return _finish(_dates(_prepare(raw, C.DATES)), C.DATES, run_at)
+
+
+def silver_orders(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
+    return _finish(_orders(_prepare(raw, C.ORDERS)), C.ORDERS, run_at)
+
+
+def silver_order_items(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
+    """Drops without quantity or price, or with a line total, are read too."""
+    drift = {"quantity": (T.IntegerType(), 0), "price": (T.DoubleType(), 0.0)}
+    return _finish(_order_items(_prepare(ensure_columns(raw, drift), C.ORDER_ITEMS, carry=("item_total",))), C.ORDER_ITEMS, run_at)
+
+
+def silver_payments(raw: DataFrame, run_at: dt.datetime | None = None) -> DataFrame:
+    return _finish(_payments(_prepare(raw, C.PAYMENTS)), C.PAYMENTS, run_at)
 
 
 BUILDERS = {

@@ -81,6 +81,26 @@ def read_entity_drops(spark: SparkSession, source_dir: str, entity: Entity) -> D
     return scan_csv_drops(spark, source_dir, entity)
 
 
+def drop_files(spark: SparkSession, source_dir: str, entity: Entity) -> list[str]:
+    """The names of an entity's drops, sorted. Of a parquet drop table only this
+    one column is read, of CSV drops nothing."""
+    if fs.exists(spark, f"{source_dir.rstrip('/')}/{entity.raw_table}.parquet"):
+        names = read_raw_table(spark, source_dir, entity).select("source_file").distinct()
+    else:
+        names = csv_drop_names(spark, source_dir, entity)
+    return sorted(row["source_file"] for row in names.collect()) if names else []
+
+
+def read_drop_files(spark: SparkSession, source_dir: str, entity: Entity, files: list[str]) -> DataFrame:
+    """The rows of the named drops alone. CSV drops of other names aren't
+    opened, and row groups of a parquet drop table without these are skipped."""
+    source_dir = source_dir.rstrip("/")
+    if fs.exists(spark, f"{source_dir}/{entity.raw_table}.parquet"):
+        return read_raw_table(spark, source_dir, entity).where(F.col("source_file").isin(files))
+    paths = [f"{source_dir}/{prefix}{name}" for name in files for prefix in ("", "source_file=")]
+    return _read_csv(spark, [path for path in paths if fs.exists(spark, path)], entity)
+
+
 def drop_name(path: Column) -> Column:
     """The drop a file belongs to: the file name, or the folder name when the
     file is a part of a folder drop (``orders_2024-01-01.csv/part-0.csv``, or
@@ -114,15 +134,17 @@ def scan_csv_drops(spark: SparkSession, drops_dir: str, entity: Entity) -> DataF
     failing the row. Returns None when no drop exists (reported as skipped).
     """
     patterns = _csv_drop_patterns(spark, drops_dir, entity)
-    if not patterns:
-        return None
+    return _read_csv(spark, patterns, entity) if patterns else None
+
+
+def _read_csv(spark: SparkSession, paths: list[str], entity: Entity) -> DataFrame:
     text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in entity.column_names])
     raw = (
         spark.read.options(**CSV_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "false")
         .schema(text_schema)
-        .csv(patterns)
+        .csv(paths)
     )
     raw = raw.withColumn("source_file", drop_name(F.col("_metadata.file_path")))
     return typed(raw, entity)

@@ -15,6 +15,11 @@ has one. So a failed or stopped write leaves the previous table in place, a
 reader never sees half a table, and a table can be rebuilt from data that
 reads its own previous version (an incremental merge). Earlier versions stay
 on disk for rollback; pruning them is left to the store's retention policy.
+
+Manifest versions are numbered, and a new one takes the next number by a rename
+that fails if another run has taken it. So of two runs that change one table at
+the same time, the second is told (``ConcurrentChange``) and can start again
+from the first one's result.
 """
 
 from __future__ import annotations
@@ -32,6 +37,10 @@ from starloom.sources import fs
 VERSION_PREFIX = "version-"
 
 
+class ConcurrentChange(Exception):
+    """Another run has changed the table since it was read."""
+
+
 class TableStore:
     """Tables under ``root/<layer>/<name>``."""
 
@@ -92,14 +101,16 @@ class TableStore:
         writer.parquet(f"{self.location(layer, name)}/{version}")
         return dict(obs.get)
 
-    def read_partitioned(self, layer: str, name: str) -> DataFrame | None:
-        """The partitioned table, or None when it was never written."""
+    def read_partitioned(self, layer: str, name: str, partitions: list | None = None) -> DataFrame | None:
+        """The partitioned table, or None when it was never written. With
+        ``partitions``, only the folders of these are listed and read."""
         manifest = self.read_or_none(layer, _manifest(name))
         if manifest is None:
             return None
         entries = manifest.collect()  # a row for each partition
         schema = T.StructType.fromJson(json.loads(entries[0]["schema"]))
-        folders = [row["folder"] for row in entries if row["folder"]]
+        wanted = None if partitions is None else {_label(value) for value in partitions}
+        folders = [row["folder"] for row in entries if row["folder"] and (wanted is None or row["partition"] in wanted)]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
@@ -108,11 +119,21 @@ class TableStore:
         """The names of the partitioned table's partitions, one row each."""
         return self.read(layer, _manifest(name)).select("partition")
 
+    def change_number(self, layer: str, name: str) -> int:
+        """The number of a partitioned table's last change; 0 for no table."""
+        version = self.current_version(layer, _manifest(name))
+        return int(version.rsplit(VERSION_PREFIX, 1)[1].split("-")[0]) if version else 0
+
+    def note(self, layer: str, name: str) -> str | None:
+        """What the last change of a partitioned table noted about it."""
+        manifest = self.read_or_none(layer, _manifest(name))
+        return manifest.agg(F.max("note")).first()[0] if manifest and "note" in manifest.columns else None
+
     def write_partitioned(self, df: DataFrame, layer: str, name: str, by: str) -> int:
         """Replace the whole partitioned table; returns rows written."""
-        return self._publish_partitions(df, layer, name, by, {})
+        return self._publish_partitions(df, layer, name, by, {}, None, self.change_number(layer, name))
 
-    def replace_partitions(self, df: DataFrame, layer: str, name: str, by: str, partitions: list) -> int:
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, by: str, partitions: list, note: str | None = None, base: int | None = None) -> int:
         """Replace exactly the listed partitions (values of ``by``) with the
         rows of df; other partitions stay as they are.
 
@@ -120,15 +141,22 @@ class TableStore:
         may be computed from the table it replaces. All partitions change at
         once, when the manifest's new version is complete: a run that stops
         before leaves the table as it was. The cost of a run follows the
-        partitions it touches, not the table's size.
+        partitions it touches, not the table's size. ``note`` becomes readable
+        with the new rows, never before or after them; None keeps the old one.
+
+        ``base`` is the ``change_number`` before df's own reads of the table, by
+        default the present one. Raises ConcurrentChange if another run has
+        changed the table since.
         """
+        base = self.change_number(layer, name) if base is None else base
         manifest = self.read_or_none(layer, _manifest(name))
         kept = {row["partition"]: row["folder"] for row in manifest.collect() if row["folder"]} if manifest else {}
         for value in partitions:
             kept.pop(_label(value), None)
-        return self._publish_partitions(df, layer, name, by, kept)
+        note = self.note(layer, name) if note is None else note
+        return self._publish_partitions(df, layer, name, by, kept, note, base)
 
-    def _publish_partitions(self, df: DataFrame, layer: str, name: str, by: str, kept: dict[str, str]) -> int:
+    def _publish_partitions(self, df: DataFrame, layer: str, name: str, by: str, kept: dict[str, str], note: str | None, base: int) -> int:
         data = f"{self.location(layer, name)}/data-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         label = F.coalesce(F.col(by).cast("string"), F.lit(_label(None)))
@@ -141,9 +169,14 @@ class TableStore:
         )
         written = {path.rsplit("_partition=", 1)[1]: path for path in fs.glob(self.spark, f"{data}/_partition=*")}
         schema = df.schema.json()
-        entries = [(part, folder, schema) for part, folder in sorted({**kept, **written}.items())]
-        entries = entries or [(None, None, schema)]
-        self.write(self.spark.createDataFrame(entries, "partition string, folder string, schema string").coalesce(1), layer, _manifest(name))
+        entries = [(part, folder, schema, note) for part, folder in sorted({**kept, **written}.items())]
+        entries = entries or [(None, None, schema, note)]
+        manifest = self.spark.createDataFrame(entries, "partition string, folder string, schema string, note string").coalesce(1)
+        place = self.location(layer, _manifest(name))
+        pending = f"{place}/pending-{uuid.uuid4().hex}"
+        manifest.write.parquet(pending)
+        if not fs.rename_new(self.spark, pending, f"{place}/{VERSION_PREFIX}{base + 1:020d}"):
+            raise ConcurrentChange(f"{layer}.{name} has changed since version {base}")
         return int(obs.get["rows"])
 
     def write_unless_empty(self, df: DataFrame, layer: str, name: str) -> int:
