@@ -101,3 +101,27 @@ def test_merges_at_the_same_time_all_survive(spark, scratch_dir):
     with ThreadPoolExecutor(3) as pool:
         list(pool.map(lambda order: incremental.merge_into_fact(store, fact(order)), range(1, 4)))
     assert sorted(row["order_id"] for row in incremental.read_fact(store).collect()) == [0, 1, 2, 3]
+
+
+def test_a_merge_opens_only_the_months_of_its_orders(spark, scratch_dir, monkeypatch):
+    store = TableStore(spark, scratch_dir)
+    types = ", ".join(f"{c} {'bigint' if c == 'order_id' else 'date' if c == 'order_date' else 'string'}" for c in C.FACT_ORDER_COLUMNS)
+
+    def fact(*orders: tuple[int, int | None]):
+        empty = {c: None for c in C.FACT_ORDER_COLUMNS}
+        return spark.createDataFrame([tuple((empty | {"order_id": k, "order_date": m and dt.date(2024, m, 1)}).values()) for k, m in orders], types)
+
+    store.write_partitioned(incremental.with_month(fact((1, 1), (2, 2), (3, 3), (4, None), (5, 5))), *incremental.FACT, incremental.MONTH)
+    incremental.merge_into_fact(store, fact((5, 5)))
+    opened, read = [], TableStore.read_partitioned
+    monkeypatch.setattr(TableStore, "read_partitioned", lambda self, layer, name, parts=None: (opened.append((name, parts)), read(self, layer, name, parts))[1])
+    # Order 1 moves from January to March, 4 gets a date, and 6 is new.
+    incremental.merge_into_fact(store, fact((1, 3), (4, 2), (6, 6)))
+    months = [parts for name, parts in opened if name == "fact_orders"]
+    assert [sorted(map(str, parts)) for parts in months] == [["2024-01", "2024-02", "2024-03", "2024-06", "None"]]
+    # The index follows: order 1 is now looked for in March only.
+    opened.clear()
+    incremental.merge_into_fact(store, fact((1, 7)))
+    assert [sorted(parts) for name, parts in opened if name == "fact_orders"] == [["2024-03", "2024-07"]]
+    found = sorted((row["order_id"], row["order_date"].month) for row in incremental.read_fact(store).collect())
+    assert found == [(1, 7), (2, 2), (3, 3), (4, 2), (5, 5), (6, 6)]
