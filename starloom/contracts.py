@@ -27,8 +27,9 @@ TYPES = {
 
 
 def declared_type(name: str) -> T.DataType:
-    """The Spark type a contract names: one of TYPES, or decimal(p,s). Any
-    other name raises ValueError."""
+    """The Spark type a contract names, in any case: one of TYPES, or
+    decimal(p,s). Any other name raises ValueError."""
+    name = name.strip().lower()
     if name in TYPES:
         return TYPES[name]
     decimal = re.fullmatch(r"decimal\((\d+), ?(\d+)\)", name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.contracts import MONEY
 
 # A day written as four, two and two digits; anything else is not a day.
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # The batch date a drop name carries, such as orders_dirty_2024-03-01.csv.
 BATCH_DATE_PATTERN = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 # Marker of the drops the source judged invalid.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.contracts import Entity, declared_type
-from starloom.functions.columns import batch_date, is_dirty_file
+from starloom.functions.columns import DAY_PATTERN, batch_date, is_dirty_file
 from starloom.sources import fs
 
 # CSV options shared by the drop writer and reader: text is neither trimmed
@@ -36,10 +36,28 @@ CSV_OPTIONS = {
 }
 
 
+# How numbers are written; Spark's casts would also admit spaces and type letters.
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+NUMBER = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity)\z"
+
+
+def typed_cell(df: DataFrame, column: str, to: T.DataType) -> Column:
+    """A column as its declared type; text that isn't written as one is NULL."""
+    cell = F.col(column)
+    if isinstance(df.schema[column].dataType, T.StringType):
+        if isinstance(to, T.IntegralType):
+            cell = F.when(cell.rlike(WHOLE_NUMBER), cell)
+        elif isinstance(to, T.NumericType):
+            cell = F.when(cell.rlike(NUMBER), cell)
+        elif isinstance(to, T.DateType):
+            cell = F.when(cell.rlike(DAY_PATTERN), cell)
+    return cell.try_cast(to).alias(column)
+
+
 def typed(df: DataFrame, entity: Entity) -> DataFrame:
     """Select the contract's columns in order, each cast to its declared type;
     a value that does not fit becomes NULL. source_file is kept."""
-    cols: list[Column] = [F.col(c).try_cast(declared_type(t)).alias(c) for c, t in entity.columns]
+    cols: list[Column] = [typed_cell(df, c, declared_type(t)) for c, t in entity.columns]
     cols.append(F.col("source_file").cast("string").alias("source_file"))
     return df.select(*cols)
 
@@ -110,7 +128,7 @@ def drop_name(path: Column) -> Column:
     return F.when(parent.rlike(r"\.csv$"), parent).otherwise(name)
 
 
-def _csv_drop_patterns(spark: SparkSession, drops_dir: str, entity: Entity) -> list[str]:
+def csv_patterns(spark: SparkSession, drops_dir: str, entity: Entity) -> list[str]:
     """Globs that match an entity's CSV drops, without those matching none."""
     patterns = [f"{drops_dir.rstrip('/')}/{prefix}{entity.name}_*.csv" for prefix in ("", "source_file=")]
     return [pattern for pattern in patterns if fs.glob(spark, pattern)]
@@ -119,7 +137,7 @@ def _csv_drop_patterns(spark: SparkSession, drops_dir: str, entity: Entity) -> l
 def csv_drop_names(spark: SparkSession, drops_dir: str, entity: Entity) -> DataFrame | None:
     """The source_file of each of an entity's CSV drops, those without rows
     included; None when there are none. File contents aren't read."""
-    patterns = _csv_drop_patterns(spark, drops_dir, entity)
+    patterns = csv_patterns(spark, drops_dir, entity)
     if not patterns:
         return None
     return spark.read.format("binaryFile").load(patterns).select(drop_name(F.col("path")).alias("source_file")).distinct()
@@ -133,7 +151,7 @@ def scan_csv_drops(spark: SparkSession, drops_dir: str, entity: Entity) -> DataF
     and cast to the contract type, so a bad cell becomes NULL rather than
     failing the row. Returns None when no drop exists (reported as skipped).
     """
-    patterns = _csv_drop_patterns(spark, drops_dir, entity)
+    patterns = csv_patterns(spark, drops_dir, entity)
     return _read_csv(spark, patterns, entity) if patterns else None
 
 
