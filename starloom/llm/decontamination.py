@@ -94,22 +94,15 @@ def _spans(text: bytes, hit: np.ndarray) -> list[dict[str, int]]:
     ]
 
 
-def _judge(text: bytes, automata: list[_Automaton], share: int) -> dict:
-    words = words_of(text)
-    hit = np.zeros(len(words), bool)
-    items: set[str | None] = set()
-    for automaton in automata:
-        for start, end, found in automaton.matches(words):
-            hit[start:end] = True
-            items |= found
+def _judge(text: bytes, hit: np.ndarray, items: set[str | None], share: int) -> dict:
     count = int(hit.sum())
     named = sorted(item for item in items if item is not None)
     return {
-        "n_words": len(words),
+        "n_words": len(hit),
         "n_hit": count,
         "n_items": len(named),
         "items_sha256": hashlib.sha256(",".join(named).encode()).hexdigest(),
-        "contaminated": count > 0 and share * count >= len(words),
+        "contaminated": count > 0 and share * count >= len(hit),
         "item_ids": named,
         "spans": _spans(text, hit) if count else [],
     }
@@ -118,11 +111,21 @@ def _judge(text: bytes, automata: list[_Automaton], share: int) -> dict:
 def _judged(blocks: list[Broadcast], window: int, share: int, kind: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            automata = [_automaton(block, window) for block in blocks] if len(blocks) <= 4 else None
-            found = []
-            for text in text_values(batch.column(batch.num_columns - 1)):
-                read = automata or (_automaton(block, window) for block in blocks)
-                found.append(_judge(text or b"", read, share))
+            texts = [text or b"" for text in text_values(batch.column(batch.num_columns - 1))]
+            hits: list[np.ndarray] = []
+            items: list[set[str | None]] = [set() for _ in texts]
+            # Each block's automaton is read by all texts before the next one is
+            # built, so a batch builds none of them twice.
+            for block in blocks:
+                automaton = _automaton(block, window)
+                for k, text in enumerate(texts):
+                    words = words_of(text)
+                    if k == len(hits):
+                        hits.append(np.zeros(len(words), bool))
+                    for start, end, found in automaton.matches(words):
+                        hits[k][start:end] = True
+                        items[k] |= found
+            found = [_judge(text, hit, named, share) for text, hit, named in zip(texts, hits, items, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, kind)], names=batch.schema.names)
 
     return run

@@ -13,6 +13,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -128,6 +129,29 @@ def test_many_benchmark_blocks_find_the_same(documents, monkeypatch):
     assert sorted(map(str, whole)) == sorted(map(str, cut))
 
 
+class _Block:
+    """Stands in for a broadcast block of benchmark texts."""
+
+    def __init__(self, name: str, text: str):
+        self.value = [(name, text.encode())]
+
+
+def test_each_benchmark_block_is_built_once_a_batch(monkeypatch):
+    built = []
+    automaton = decontamination._Automaton
+    monkeypatch.setattr(decontamination, "_Automaton", lambda items, window: (built.append(items), automaton(items, window))[1])
+    blocks = [_Block(str(k), f"{WORDS[k]} {WORDS[k + 1]}") for k in range(7)]
+    texts = [" ".join(WORDS[k : k + 5]) for k in range(100)]
+    kind = pa.struct([("n_hit", pa.int64()), ("item_ids", pa.list_(pa.string()))])
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    (found,) = decontamination._judged(blocks, 13, 20, kind)(iter([batch]))
+    assert len(built) == 7
+    for k, row in enumerate(found.column(0).to_pylist()):
+        items = [j for j in range(7) if j in range(k, k + 4) and j + 1 < len(WORDS)]
+        assert row["item_ids"] == [str(j) for j in items]
+        assert row["n_hit"] == len({word for j in items for word in (j, j + 1)})
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, documents, rows, scratch_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
