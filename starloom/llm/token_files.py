@@ -26,7 +26,7 @@ END_ID = 0
 STRIPE_BYTES = 16 << 20
 #: Pieces whose ids a process remembers, bytes of the longest, and bytes of the
 #: texts that are encoded together.
-_REMEMBERED = 1_500_000
+_REMEMBERED = 700_000
 _PIECE_BYTES = 64
 _BYTES = 4 << 20
 #: White space that a tokenizer may take together, where a text isn't cut.
