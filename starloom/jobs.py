@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import audits, baskets, bronze, customers, daily_loads, estimates, exports, incremental, layers, models, pipeline, sales
+from starloom.plans import audits, baskets, bronze, customers, daily_loads, estimates, exports, finance, incremental, layers, models, pipeline, sales
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -90,6 +90,9 @@ JOBS: dict[str, Job] = {
     "order_size_distribution": sales.order_size_distribution,
     "payment_delay_stats": sales.payment_delay_stats,
     "rolling_7day_revenue": sales.rolling_7day_revenue,
+    "payment_allocation": finance.payment_allocation,
+    "revenue_restatement": finance.revenue_restatement,
+    "price_change_effect": finance.price_change_effect,
     "approx_distinct_customers_daily": estimates.approx_distinct_customers_daily,
     "approx_order_amount_quantiles": estimates.approx_order_amount_quantiles,
     "approx_heavy_hitter_products": estimates.approx_heavy_hitter_products,
