@@ -4,8 +4,8 @@ The mix is a row of slots of about equally many words. The van der Corput
 sequence orders them: the slot numbers, taken as points between 0 and 1, lie in
 one interval for each source, as long as its share; reading each number's bits
 backwards gives its time. Every stretch of the schedule then holds each source
-in close to its share, without random draws. A source's slots take its
-blocks in turn: its documents in a shuffled order, cut into blocks of equally
+in close to its share, without random draws. A source's slots, ranked by time,
+take its blocks in turn: its documents in a shuffled order, cut into blocks of equally
 many words. A source that is larger than its target gives some of its blocks,
 a smaller one gives them again, up to a limit.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.joins import join_decisions
+from starloom.operators.ranking import running_totals
 from starloom.session import shared_dir
 
 #: Words in a slot, about.
@@ -24,6 +25,8 @@ SLOT_WORDS = 128
 MOST_REPEATS = 3
 #: Slots that one row of the schedule's first step stands for.
 _CHUNK = 4096
+#: Bits of the slots, about, that one task ranks.
+_STRETCH_BITS = 16
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -94,17 +97,25 @@ def _schedule(sources: DataFrame) -> DataFrame:
     sources = sources.withColumn("slots", F.expr("wanted div source_size") * F.col("blocks") + in_last_turn)
     earlier = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     sources = sources.withColumn("first_slot", F.coalesce(F.sum("slots").over(earlier), F.lit(0)))
+    bits = F.ceil(F.log2(F.sum("slots").over(Window.partitionBy()) + 1)) - _STRETCH_BITS
+    sources = sources.withColumn("bits", F.greatest(bits, F.lit(1)).cast("int"))
     # A row for every few thousand slots first, so that no task makes all the
     # slots of a large source.
     chunks = sources.withColumn("chunk", F.explode(F.expr(f"sequence(0L, slots - 1, {_CHUNK}L)"))).repartition("number", "chunk")
-    slots = chunks.withColumn("rank", F.explode(F.expr(f"sequence(chunk, least(chunk + {_CHUNK}L, slots) - 1)")))
+    points = chunks.withColumn("point", F.explode(F.expr(f"sequence(first_slot + chunk, first_slot + least(chunk + {_CHUNK}L, slots) - 1)")))
+    backwards = F.reverse(F.lpad(F.bin("point"), 64, "0"))
+    slots = points.select(
+        "number", "blocks", "source_size", "wanted", F.lit(1).alias("one"),
+        F.conv(backwards, 2, 10).cast("decimal(20,0)").alias("time"),
+        F.left(backwards, F.col("bits")).alias("stretch"),
+    )
+    ranked = running_totals(slots, "number", ["time"], "stretch", "one", "_seq", "nth").withColumn("rank", F.col("nth") - 1)
     taken = F.expr(f"(rank div blocks) * source_size + (rank % blocks) * {SLOT_WORDS}")
-    backwards = F.conv(F.reverse(F.lpad(F.bin(F.col("first_slot") + F.col("rank")), 64, "0")), 2, 10)
-    return slots.select(
+    return ranked.select(
         "number",
         (F.col("rank") % F.col("blocks")).alias("block"),
         F.least(F.lit(SLOT_WORDS), F.col("wanted") - taken).alias("words"),
-        backwards.cast("decimal(20,0)").alias("time"),
+        "time",
     )
 
 
@@ -131,7 +142,7 @@ def _mixed(rows: DataFrame, sources: DataFrame) -> DataFrame:
     )
     end = F.least(F.col("to"), F.col("block") * SLOT_WORDS + F.col("words"))
     return (
-        pieces.join(_schedule(sources), ["number", "block"])
+        pieces.join(_schedule(sources).hint("merge"), ["number", "block"])
         .where(end > F.col("from"))
         .select("time", "row", (F.col("from") - F.col("first_word")).alias("start"), (end - F.col("from")).alias("taken"))
     )
@@ -162,7 +173,7 @@ def words_taken(documents: DataFrame) -> DataFrame:
     taken = _mixed(rows, sources).groupBy("row").agg(F.sum("taken").alias("taken"))
     named = sources.select(F.col("source").alias("_source"), "source_size", "target")
     return (
-        rows.join(taken, "row", "left")
+        rows.join(taken.hint("merge"), "row", "left")
         .join(named, F.col("source").eqNullSafe(F.col("_source")))
         .select("doc_id", "text_hash", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
     )
