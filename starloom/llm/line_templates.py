@@ -1,7 +1,7 @@
 """Removal of boilerplate lines by their templates.
 
 Lines such as "Posted by Ann at 10:42" repeat with other names and times. A
-tree of fixed depth groups lines: by their number of spaces, then by their first
+tree of fixed depth groups lines: by their number of words, then by their first
 words, with words that hold a digit taken as variable. A line's first template
 is the line itself without its numbers. Others keep the words that enough
 documents of the leaf have at their position, and generalise the rest to a
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starloom.llm.joins import broadcast_if_small, join_decisions
 from starloom.session import shared_dir
 
-#: Leading words in the tree; shorter lines have fewer.
+#: Leading words in the tree; lines of fewer than seven words have fewer.
 DEPTH = 3
 #: Documents that a template must recur in to be dropped.
 MIN_DOCUMENTS = 5
@@ -30,8 +30,12 @@ FIXED_SHARE = 0.5
 #: Positions after the leading words where such lines must have the same word,
 #: or all a number. Ordinary sentences often share a beginning and a few words.
 AGREEING = 4
+#: Words of the shortest lines in which other words than numbers may vary. Below
+#: DEPTH + AGREEING, all but one position must agree, one of them in a number.
+SHORTEST = 4
 VARIABLE = "<*>"
 
+_WORD = r"[^\x20\x09-\x0D]+"
 
 _LEADING = r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){0,%d})" % (DEPTH - 1)
 
@@ -39,7 +43,7 @@ _LEADING = r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+[^\x20\x09-\x
 def _words(line: Column | str) -> Column:
     """The line's words; those with a digit are variable."""
     return F.transform(
-        F.regexp_extract_all(line, F.lit(r"([^\x20\x09-\x0D]+)")),
+        F.regexp_extract_all(line, F.lit(f"({_WORD})")),
         lambda word: F.when(word.rlike("[0-9]"), VARIABLE).otherwise(word),
     )
 
@@ -49,22 +53,36 @@ def _named(words: Column | str) -> Column:
     return F.size(F.filter(words, lambda word: word != VARIABLE))
 
 
+def _depth(words: Column) -> Column:
+    """How many leading words the tree uses for lines of so many words."""
+    return F.least(F.lit(DEPTH), F.greatest(F.lit(1), F.floor((words - 1) / 2))).cast("int")
+
+
+def _after_leading(words: str, of: str) -> Column:
+    return F.slice(words, _depth(F.size(of)) + 1, F.size(of))
+
+
+def _numbers(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word: word == VARIABLE))
+
+
 def _is_template(template: str, words: str) -> Column:
     """Whether lines that differ in more than numbers are still of one kind. The
     leading words are equal in all of a leaf and prove nothing."""
-    after = F.slice(template, DEPTH + 1, F.size(template))
-    numbers = F.size(F.filter(F.slice(words, DEPTH + 1, F.size(words)), lambda word: word == VARIABLE))
-    return (_named(after) >= F.size(after) * FIXED_SHARE) & (_named(after) + numbers >= AGREEING)
+    after, numbers = _after_leading(template, words), _numbers(_after_leading(words, words))
+    agreeing = _named(after) + numbers
+    long = (_named(after) >= F.size(after) * FIXED_SHARE) & (agreeing >= AGREEING)
+    short = (_named(after) >= 1) & (numbers >= 1) & (agreeing >= F.size(after) - 1)
+    return F.when(F.size(words) >= DEPTH + AGREEING, long).otherwise(short)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
     """(doc_id, text_hash, line, content, leaf) for every line that has a word."""
     text = F.col("text").cast("string")
     lines = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    # Spaces tell the number of words, and are faster to count.
-    spaces = F.length("content") - F.length(F.replace("content", F.lit(" ")))
-    leading = F.regexp_extract("content", _LEADING, 1)
-    return lines.withColumn("leading", leading).where("leading != ''").withColumn("leaf", F.xxhash64(spaces, _words("leading"))).drop("leading")
+    lines = lines.withColumn("leading", F.regexp_extract("content", _LEADING, 1)).where("leading != ''")
+    count = F.regexp_count("content", F.lit(_WORD))
+    return lines.withColumn("leaf", F.xxhash64(count, F.slice(_words("leading"), 1, _depth(count)))).drop("leading")
 
 
 def _recurring(templates: DataFrame) -> DataFrame:
@@ -76,8 +94,9 @@ def _recurring(templates: DataFrame) -> DataFrame:
 def _general_templates(inside: DataFrame) -> DataFrame:
     """Templates of lines (form, leaf, words, text_hash) in which rare words are
     variable: form, template. A form has one for each level of its words."""
-    # Shorter lines can't agree in enough places.
-    inside = inside.where(F.size("words") >= DEPTH + AGREEING)
+    # Other lines can't agree in enough places.
+    with_number = (F.size("words") >= SHORTEST) & (_numbers(_after_leading("words", "words")) >= 1)
+    inside = inside.where((F.size("words") >= DEPTH + AGREEING) | with_number)
     words = inside.select("leaf", "text_hash", F.posexplode("words").alias("position", "word")).where(F.col("word") != VARIABLE)
     texts = words.distinct().groupBy("leaf", "position", "word").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= MIN_DOCUMENTS)
     level = F.floor(F.log(float(LEVEL), F.col("texts") / MIN_DOCUMENTS)).cast("int")
@@ -109,7 +128,9 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     inside = lines.join(broadcast_if_small(leaves), "leaf").withColumn("words", _words("content"))
     inside = inside.withColumn("form", F.xxhash64("leaf", "words")).checkpoint()
     # Lines that are mostly numbers have to recur as they are.
-    own = F.when(_named("words") >= F.size("words") * FIXED_SHARE, F.concat_ws(" ", "words")).otherwise(F.col("content"))
+    own = F.when(_named("words") >= F.size("words") * FIXED_SHARE, F.concat_ws(" ", "words")).otherwise(
+        F.concat_ws(" ", F.regexp_extract_all("content", F.lit(f"({_WORD})")))
+    )
     columns = ["doc_id", "text_hash", "line", "template"]
     templates = inside.withColumn("template", own).select(*columns)
     general = _general_templates(inside).checkpoint()
