@@ -9,8 +9,10 @@ used to fit the score come from the other half of the labelled texts.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice, pairwise
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.deobfuscation import Decoder, joined_letters, trigram_model
+from starloom.llm.deobfuscation import Decoder, trigram_model
 from starloom.llm.words import text_values
 from starloom.session import shared_dir
 
@@ -31,6 +33,8 @@ BEGINNINGS = (4, 5, 6)
 _HEAVIEST = 3
 _REMEMBERED = 1_000_000
 _EDGES = ".,;:!?\"'()[]{}<>*&%#"
+#: Letters of the shortest heavy word that is also looked for in two parts.
+_SPLIT_LETTERS = 4
 
 
 @dataclass
@@ -47,11 +51,13 @@ def _features(word: str) -> list[str]:
 
 
 class _Reader(dict):
-    """Word as written to what is wanted of its restored form."""
+    """Word as written to what is wanted of its restored form. ``heavy`` words
+    are also found where a space splits them in two."""
 
-    def __init__(self, trigrams: np.ndarray, wanted):
+    def __init__(self, trigrams: np.ndarray, wanted, heavy: Iterable[str] = ()):
         self.decoder = Decoder(trigrams)
         self.wanted = wanted
+        self.heavy = {word + end for word in heavy if len(word) >= _SPLIT_LETTERS for end in ("", *".,;:!?")}
 
     def __missing__(self, word: str):
         self[word] = found = self.wanted(self.decoder.restore(word.strip(_EDGES)).strip(_EDGES))
@@ -60,7 +66,13 @@ class _Reader(dict):
     def words(self, text: bytes | None) -> set[str]:
         if len(self) > _REMEMBERED:
             self.clear()
-        return set(joined_letters((text or b"").decode().lower()).split())
+        words = self.decoder.respaced((text or b"").decode().lower()).split()
+        found = set(words)
+        split = self.heavy.intersection(map(add, words, islice(words, 1, None)))
+        if split:
+            for pair in {pair for pair in pairwise(words) if add(*pair) in split}:
+                found.update(self.decoder.joined(*pair).split())
+        return found
 
 
 def _counted(trigrams: Broadcast):
@@ -110,7 +122,7 @@ def _heaviest(trigrams: Broadcast, weights: Broadcast):
 
 
 def _weigher(trigrams: np.ndarray, weights: dict[str, float]) -> _Reader:
-    return _Reader(trigrams, lambda word: max((weights.get(f, 0.0) for f in _features(word)), default=0.0))
+    return _Reader(trigrams, lambda word: max((weights.get(f, 0.0) for f in _features(word)), default=0.0), weights)
 
 
 def _top(reader: _Reader, text: bytes | None) -> list[float]:
