@@ -10,6 +10,7 @@ import os
 import random
 import re
 import struct
+import time
 import zlib
 
 import numpy as np
@@ -21,6 +22,7 @@ from tokenizers import Tokenizer
 from starloom.llm import (
     chat_windows,
     decontamination,
+    deobfuscation,
     exact_search,
     jaccard_join,
     line_templates,
@@ -194,6 +196,16 @@ def test_any_stretch_of_the_mix_is_near_the_shares(spark):
         assert sum(r["taken"] for r in part if r["source"] == "a") / sum(r["taken"] for r in part) == pytest.approx(1 / 3, abs=0.03)
 
 
+def test_a_source_repeats_only_after_all_its_words(spark):
+    docs = spark.range(60).selectExpr("id as doc_id", "repeat('word ', if(id < 20, 300, 3000)) as text", "if(id < 20, 'b', 'a') as source")
+    seen: dict[tuple[int, int], int] = {}
+    for row in source_mix.mix_sources(docs).where("source = 'b'").orderBy("time", "start").collect():
+        for word in range(row["start"], row["start"] + row["taken"]):
+            seen[row["doc_id"], word] = turn = seen.get((row["doc_id"], word), 0) + 1
+            assert turn == 1 or len(seen) == 20 * 300
+    assert max(seen.values()) > 1
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [[float(x) for x in rng.normal(size=6)] for _ in range(300)] + [[0.5] * 6] * 30
@@ -227,6 +239,19 @@ def test_disguised_insults_are_scored_like_plain_ones(spark):
     rows = [(text(word),) for word in fresh] + [(None,), ("",)]
     scores = [row["toxicity"] for row in toxicity.with_toxicity(spark.createDataFrame(rows, "text string").coalesce(1), model).collect()]
     assert all(score > 0.5 for k, score in enumerate(scores[:7]) if k != 1) and all(score < 0.5 for score in scores[7:])
+    # Digits and spaces together, a word in two parts, and a doubled letter.
+    disguised = ["s c 0 u n d r e 1", "you s c o u n d r e 1", "scou ndrel", "gr umbler,", "gruumbler", "scooundrel"]
+    harder = spark.createDataFrame([(text(word),) for word in disguised], "text string").coalesce(1)
+    assert [row["toxicity"] > 0.5 for row in toxicity.with_toxicity(harder, model).collect()] == [True] * len(disguised)
+
+
+def test_long_words_are_decoded_in_linear_time(spark):
+    model = np.log(np.full((28, 28, 28), 1 / 28))
+    decoder = deobfuscation.Decoder(model)
+    start = time.monotonic()
+    for text in ("\u6cb3\u6d41" * 100_000, "a1" * 50_000, "x" * 200_000, "1" * 200_000, "a b " * 50_000):
+        assert decoder.restore(text) and decoder.respaced(text)
+    assert time.monotonic() - start < 20
 
 
 def test_url_rules_and_trees(spark):
@@ -267,6 +292,13 @@ def test_a_recurring_line_is_found_however_large_its_leaf_is(spark):
     assert {row["text"] for row in found} == {text.split("\n")[1] for text in texts}
 
 
+def test_short_lines_with_varying_names_are_dropped(spark):
+    names = ["Ann", "Bo", "Cy", "Di", "Ed", "Flo", "Gus", "Hal", "Ivy", "Jo", "Kim", "Lou"]
+    texts = [f"{n}\nPosted by {n} at 10:{k + 10}\nShare this  page{' ' * k}" for k, n in enumerate(names)]
+    found = line_templates.without_recurring_lines(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert {row["text"] for row in found} == set(names)
+
+
 def test_sentences_with_the_same_beginning_stay(spark):
     ends = ["dream", "mistake", "secret", "joke", "gift", "trap"]
     texts = [f"It was a {end}\nIt was the end of the {end}\n{end}" for end in ends]
