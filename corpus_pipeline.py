@@ -20,25 +20,35 @@ TOXIC = 0.5
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that aren't toxic. NULL and empty texts stay, and repeated rows
+    are judged alike."""
     model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity.with_toxicity(docs, model, out="_toxicity").where(F.col("_toxicity") < TOXIC).drop("_toxicity")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One row of each group of near duplicates, repeated rows included. Texts
+    without words are no duplicates and stay."""
     return jaccard_join.without_near_duplicates(docs)
 
 
 def reject_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that aren't contaminated by the benchmark. NULL and empty texts
+    stay."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     found = decontamination.find_benchmark_text(docs, benchmark, out="_benchmark_text")
     return found.where(~F.col("_benchmark_text.contaminated")).drop("_benchmark_text")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents as often as the mix takes them. Texts without words give it
+    nothing and go; rows without a source are a source of their own."""
     return source_mix.mixed_documents(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Write the token files and return their index, a row for each of ``docs``;
+    a NULL text is an empty one."""
     return token_files.tokenised(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
