@@ -29,6 +29,9 @@ from starloom.session import stored
 #: marks. A single turn may be longer than a window; it has its own.
 WINDOW_TOKENS = 1536
 HISTORY_TOKENS = 384
+#: The longest system turn that later windows repeat. It takes its tokens from
+#: the repeated turns first, then from the window's own.
+SYSTEM_TOKENS = (WINDOW_TOKENS + HISTORY_TOKENS) // 2
 #: Turns by which the running sums of a conversation are split over tasks.
 _TURNS = 256
 
@@ -85,10 +88,13 @@ def _turns(conversations: DataFrame, tokenizer: str) -> DataFrame:
         }
     )
     turns = running_totals(turns, "key", ["turn", "role", "text"], "stretch", "tokens", "number", "end")
+    system = turns.where(_opens()).select("key", F.col("tokens").alias("system"))
+    turns = turns.join(system, "key", "left").withColumn("system", F.coalesce("system", F.lit(0)))
     before = F.col("end") - F.col("tokens")
-    cell = F.floor(before / WINDOW_TOKENS)
+    room = F.least(F.lit(WINDOW_TOKENS), F.lit(WINDOW_TOKENS + HISTORY_TOKENS) - F.col("system"))
+    cell = F.floor(before / room)
     # The turn that crosses into the next stretch would make this one too long.
-    crosses = F.col("end") > (cell + 1) * WINDOW_TOKENS
+    crosses = F.col("end") > (cell + 1) * room
     return turns.withColumns({"before": before, "window": cell * 2 + crosses.cast("bigint")}).drop("stretch", "turn")
 
 
@@ -121,7 +127,7 @@ def training_windows(conversations: DataFrame, tokenizer: str) -> DataFrame:
 
     A NULL role or text is an empty one; a NULL turn comes first. Repeated rows
     are turns of their own. A system turn is kept for later windows only if it
-    opens the conversation.
+    opens the conversation and has at most ``SYSTEM_TOKENS`` tokens.
     """
     turns = _turns(conversations, tokenizer)
     windows = turns.groupBy("key", "window").agg(F.min("before").alias("first"))
@@ -129,7 +135,7 @@ def training_windows(conversations: DataFrame, tokenizer: str) -> DataFrame:
     windows = windows.withColumns({"next": F.lead("window").over(ordered), "next_first": F.lead("first").over(ordered)})
     placed = turns.join(windows, ["key", "window"])
     own = placed.withColumn("own", F.lit(True))
-    history = placed.where((F.col("next_first") - F.col("before") <= HISTORY_TOKENS) & ~_opens()).withColumn("window", F.col("next"))
+    history = placed.where((F.col("next_first") - F.col("before") <= HISTORY_TOKENS - F.col("system")) & ~_opens()).withColumn("window", F.col("next"))
     opening = turns.where(_opens()).drop("window").join(windows.where("first > 0").select("key", "window"), "key")
     columns = ["conv_id", "key", "window", F.struct("number", "own", "role", "text").alias("turn")]
     together = own.select(*columns)
@@ -143,7 +149,8 @@ def training_windows(conversations: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def _opens() -> Column:
-    return (F.col("number") == 1) & (F.col("role") == "system")
+    """Whether a turn is repeated at the start of all later windows."""
+    return (F.col("number") == 1) & (F.col("role") == "system") & (F.col("tokens") <= SYSTEM_TOKENS)
 
 
 def read_turns(text: str, repeated: int = 0) -> list[tuple[str, str]]:

@@ -222,6 +222,31 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert found == expected
 
 
+def test_nearest_vectors_of_any_size_copies_and_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(exact_search, "VECTOR_BLOCK", 40)
+    monkeypatch.setattr(exact_search, "QUERY_BLOCK", 7)
+    rng = random.Random(8)
+    # Scores beyond 2^53, vectors with many copies, and ids that come twice.
+    rows = [(k, [float(rng.randrange(-(10**8), 10**8)) for _ in range(5)]) for k in range(120)]
+    rows += [(k, [9e7, 9e7, 1.0, -9e7, 3.0]) for k in range(200, 260)] + [(7, [5.0] * 5), (8, rows[8][1]), (9, [1.0, 2.0]), (10, [3.0, 1.0]), (11, [])]
+    frame = spark.createDataFrame(rows, "vec_id bigint, vector array<double>").repartition(3)
+    found = sorted(tuple(row) for row in exact_search.nearest(frame, F.col("vec_id") % 10 < 2).collect())
+    expected = []
+    for query, wanted in {(i, tuple(v)) for i, v in rows if i % 10 < 2}:
+        scores = [(-sum(int(a) * int(b) for a, b in zip(wanted, v, strict=True)), i) for i, v in rows if i != query and len(v) == len(wanted)]
+        expected += [(query, rank + 1, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:5])]
+    assert found == sorted(expected)
+
+
+def test_cells_leave_few_exact_vectors_to_read(spark):
+    rng = np.random.default_rng(4)
+    rows = [(k, [float(x) for x in np.floor(rng.normal(size=32) * 256)]) for k in range(2000)]
+    exact = spark.createDataFrame(rows, "row bigint, vector array<double>").selectExpr("row", "row as vec_id", "32 as size", "vector")
+    cells = exact.mapInArrow(exact_search._approximated, "row bigint, vec_id bigint, size int, low double, width double, cells binary")
+    queries = exact.where("row < 20").selectExpr("row as ask", "vec_id", "vector", "size")
+    assert exact_search._candidates(cells, queries, 5).count() < 20 * 40
+
+
 def test_disguised_insults_are_scored_like_plain_ones(spark):
     rng = random.Random(2)
     plain = "the quiet river runs past a small stone market where people meet and talk about winter".split()
@@ -338,6 +363,23 @@ def test_windows_hold_no_more_tokens_than_they_may(spark):
     assert {w["conv_id"] for w in windows if w["repeated"]} == {1, 2}
 
 
+def test_system_turns_count_towards_a_windows_tokens(spark):
+    # Made-up turns: system turns that fit, take most of the room, or are too long to repeat.
+    lengths = {1: 100, 2: 850, 3: 6000}
+    turns = [(c, 0, "system", "rule " * n) for c, n in lengths.items()]
+    turns += [(c, k, "assistant" if k % 2 else "user", f"turn {k} " + "stone " * 90) for c in lengths for k in range(1, 60)]
+    frame = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+    windows = chat_windows.training_windows(frame, TOKENIZER).orderBy("conv_id", "window").collect()
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    for conv in lengths:
+        own = [w for w in windows if w["conv_id"] == conv]
+        opens = [chat_windows.read_turns(w["text"])[0][0] == "system" for w in own]
+        assert opens == [k == 0 or conv < 3 for k in range(len(own))]
+        sizes = [len(tokenizer.encode(w["text"], add_special_tokens=False).ids) for w in own]
+        assert max(sizes[conv == 3 :]) <= chat_windows.WINDOW_TOKENS + chat_windows.HISTORY_TOKENS
+        assert sum(len(w["loss"]) for w in own) == 30
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
