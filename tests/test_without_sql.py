@@ -240,6 +240,26 @@ def test_recommendations_follow_tastes(spark):
     assert all(r["product_id"] // 100 == r["customer_id"] % 2 for r in found)
 
 
+def test_scoring_keeps_only_what_can_be_recommended(spark, monkeypatch):
+    """Every product is a candidate of every customer here, so it doesn't matter
+    how many of them are popular. No table in between outgrows the purchases."""
+    rows = [(c, c * 10 + n, (c * 7 + n * k * k) % 40 + 1, 1 + c % 3) for c in range(60) for n in range(5) for k in range(5)]
+    bought = spark.createDataFrame(rows, "customer_id bigint, order_id bigint, product_id bigint, quantity int")
+    sizes, store = [], models.stored
+
+    def counted(df, name):
+        found = store(df, name)
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(models, "stored", counted)
+    every = models.recommend(bought, 3).collect()
+    monkeypatch.setattr(models, "POPULAR", 2)
+    few = models.recommend(bought, 3).collect()
+    assert len(every) == 180 and sorted(every) == sorted(few)
+    assert max(sizes) <= len(rows)
+
+
 def test_hit_rate_matches_a_recount(spark, sf_small):
     cutoff = "2024-09-30"
     row = models.recommendation_hit_rate(spark, sf_small, cutoff).first()
