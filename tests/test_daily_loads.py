@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from starloom import contracts as C
 from starloom.plans import daily_loads, incremental
 from starloom.plans.silver import BUILDERS, SILVER_COLUMNS
+from starloom.session import shared_dir
+from starloom.sources import fs
 from starloom.sources.drops import read_drop_files, read_drops
 from starloom.sources.store import ConcurrentChange, TableStore
 
@@ -125,3 +127,15 @@ def test_a_merge_opens_only_the_months_of_its_orders(spark, scratch_dir, monkeyp
     assert [sorted(parts) for name, parts in opened if name == "fact_orders"] == [["2024-03", "2024-07"]]
     found = sorted((row["order_id"], row["order_date"].month) for row in incremental.read_fact(store).collect())
     assert found == [(1, 7), (2, 2), (3, 3), (4, 2), (5, 5), (6, 6)]
+
+
+def test_a_merge_keeps_its_rows_as_parquet(spark, scratch_dir):
+    """The merged rows are wide, and a checkpoint would hold them uncompressed."""
+    store = TableStore(spark, scratch_dir)
+    types = ", ".join(f"{c} {'bigint' if c == 'order_id' else 'date' if c == 'order_date' else 'string'}" for c in C.FACT_ORDER_COLUMNS)
+    fact = spark.createDataFrame([tuple(k if c == "order_id" else None for c in C.FACT_ORDER_COLUMNS) for k in range(3)], types)
+    store.write_partitioned(incremental.with_month(fact), *incremental.FACT, incremental.MONTH)
+    checkpoints = lambda: fs.glob(spark, f"{shared_dir(spark)}/rdd-*")
+    before = checkpoints()
+    incremental.merge_into_fact(store, fact)
+    assert checkpoints() == before and incremental.read_fact(store).count() == 3
