@@ -17,11 +17,9 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.contracts import Entity
-from starloom.functions.columns import batch_date
 from starloom.sources import fs
 from starloom.sources.drops import CSV_OPTIONS, typed
 
@@ -91,8 +89,3 @@ def run_to_end(query, stop_after_batches: int | None = None) -> None:
             break
         time.sleep(0.05)
     query.stop()
-
-
-def batch_date_ts(source_file: str = "source_file"):
-    """The batch date of a drop as a timestamp, for event-time operators."""
-    return F.to_timestamp(batch_date(source_file))
