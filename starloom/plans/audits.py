@@ -102,18 +102,17 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     for table, (entity, df) in _raw_tables(spark, source_dir).items():
         key = entity.column_names[0]
         version = F.struct(*[F.col(c) for c in entity.column_names])
-        per_version = (
-            df.where(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias("key_value"), version.alias("_version"), "source_file")
-            .agg(F.count(F.lit(1)).alias("_n"))
-        )
-        per_key = per_version.groupBy("key_value").agg(
-            F.sum("_n").alias("rows"),
-            F.count_distinct("_version").alias("versions"),
+        # Most keys come once. They leave after one shuffle, before versions and
+        # drops are told apart.
+        lines = F.count(F.lit(1)).over(Window.partitionBy(key))
+        repeated = df.where(F.col(key).isNotNull()).withColumn("_lines", lines).where("_lines > 1")
+        per_key = repeated.groupBy(F.col(key).alias("key_value")).agg(
+            F.max("_lines").alias("rows"),
+            F.count_distinct(version).alias("versions"),
             F.count_distinct("source_file").alias("drops"),
         )
         parts.append(
-            per_key.where(F.col("rows") > 1).select(
+            per_key.select(
                 F.lit(table).alias("table_name"),
                 F.col("key_value").cast("bigint"),
                 F.col("rows").cast("bigint"),

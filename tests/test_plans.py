@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from starloom import contracts as C
-from starloom.plans import customers, sales
+from starloom.plans import audits, customers, sales
 from starloom.plans.silver import BUILDERS, Silver
 from starloom.sources.drops import read_drops
 
@@ -51,3 +51,10 @@ def test_filters_reach_the_scan(spark, sf_small):
 )
 def test_analytics_stay_in_the_jvm(spark, sf_small, job):
     assert not any(node in _plan(job(spark, sf_small)) for node in PYTHON_NODES)
+
+
+def test_only_repeated_keys_have_their_versions_counted(spark, sf_small):
+    plan = _plan(audits.duplicate_key_report(spark, sf_small))
+    counted = plan.split("Expand ")[1:]
+    assert len(counted) == len(C.ENTITIES)
+    assert all("(_lines#" in below.split("Scan parquet")[0] for below in counted)
