@@ -2,7 +2,7 @@
 
 A corpus has about as many n-grams as words, far too many for a row each.
 Tasks therefore pack the keys they find into fragments: ranges of the global
-key order, holding a few million keys each however large the corpus. Each
+key order, holding a million or two keys each however large the corpus. Each
 fragment is then matched on its own with NumPy. What is found goes back to the
 owners packed in the same way, so only owners become rows, never single keys.
 
@@ -17,14 +17,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starloom.llm.words import mix, pack_keys, unpack_keys
 
 PACKED = "fragment int, keys binary, positions binary, owner binary, mark binary, runs binary"
-#: Keys a fragment holds on average, and keys a task packs at a time.
-FRAGMENT_KEYS = 3_000_000
-PACK_KEYS = 2_000_000
+#: Keys a fragment holds on average, and keys a task packs at a time. A task takes
+#: about a hundred bytes of memory for each.
+FRAGMENT_KEYS = 1_500_000
+PACK_KEYS = 1_000_000
 
 Elements = tuple[int, int, np.ndarray, np.ndarray]
 
@@ -51,29 +53,33 @@ def pack(elements: Iterator[Elements], fragments: int, width: int = 8) -> Iterat
 def _packed(held: list[Elements], fragments: int, width: int) -> pa.RecordBatch:
     keys = np.concatenate([e[2] for e in held])
     positions = np.concatenate([e[3] for e in held])
-    sizes = [len(e[2]) for e in held]
-    owners, marks = (np.repeat(np.array([e[k] for e in held], np.int64), sizes) for k in (0, 1))
+    element = np.repeat(np.arange(len(held), dtype=np.int32), [len(e[2]) for e in held])
+    owners, marks = (np.array([e[k] for e in held], np.int64) for k in (0, 1))
     # The high bits choose the fragment, the low bytes are stored.
-    return _dealt((keys >> np.uint64(40)) % np.uint64(fragments), keys, positions, owners, marks, width)
+    return _dealt((keys >> np.uint64(40)) % np.uint64(fragments), keys, positions, element, owners, marks, width)
 
 
-def _dealt(fragment, keys, positions, owners, marks, width: int) -> pa.RecordBatch:
-    """A row for each fragment; entries keep their order within it."""
-    order = np.argsort(fragment.astype(np.uint16 if fragment.max(initial=0) < 65536 else np.uint64), kind="stable")
-    fragment, keys, positions, owners, marks = (x[order] for x in (fragment, keys, positions.astype(np.int32), owners, marks))
+def _dealt(fragment, keys, positions, element, owners, marks, width: int) -> pa.RecordBatch:
+    """A row for each fragment; entries keep their order within it. ``element``
+    is each entry's place in owners and marks."""
+    fragment = fragment.astype(np.uint16 if fragment.max(initial=0) < 65536 else np.uint64)
+    order = np.argsort(fragment, kind="stable")
+    fragment = fragment[order]
     cuts = [*np.flatnonzero(np.diff(fragment, prepend=fragment[:1] + 1)).tolist(), len(keys)]
     rows = []
     for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-        own, mark = owners[start:end], marks[start:end]
-        first = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (mark[1:] != mark[:-1])))
+        # Only one fragment's entries are copied at a time.
+        chosen = order[start:end]
+        of = element[chosen]
+        first = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
         rows.append(
             (
                 int(fragment[start]),
-                pack_keys(keys[start:end], width),
-                np.diff(positions[start:end], prepend=np.int32(0)).astype("<i4").tobytes(),
-                own[first].astype("<i8").tobytes(),
-                mark[first].astype("<i8").tobytes(),
-                np.diff(np.append(first, len(own))).astype("<i4").tobytes(),
+                pack_keys(keys[chosen], width),
+                np.diff(positions[chosen].astype(np.int32), prepend=np.int32(0)).astype("<i4").tobytes(),
+                owners[of[first]].astype("<i8").tobytes(),
+                marks[of[first]].astype("<i8").tobytes(),
+                np.diff(np.append(first, len(of))).astype("<i4").tobytes(),
             )
         )
     columns = [*zip(*rows, strict=True)] or [()] * 6
@@ -84,18 +90,18 @@ def _dealt(fragment, keys, positions, owners, marks, width: int) -> pa.RecordBat
 
 def unpack(table: pa.Table, width: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Keys, positions, owners and marks of a fragment, one entry for each key."""
-    parts = []
-    for row in table.select(["keys", "positions", "owner", "mark", "runs"]).to_pylist():
-        runs = np.frombuffer(row["runs"], "<i4")
-        parts.append(
-            (
-                unpack_keys(row["keys"], width),
-                np.cumsum(np.frombuffer(row["positions"], "<i4"), dtype=np.int64),
-                np.repeat(np.frombuffer(row["owner"], "<i8"), runs),
-                np.repeat(np.frombuffer(row["mark"], "<i8"), runs),
-            )
-        )
-    keys, positions, owners, marks = (np.concatenate(x) for x in zip(*parts, strict=True))
+    count = (pc.sum(pc.binary_length(table["keys"])).as_py() or 0) // width
+    keys, positions, owners, marks = (np.empty(count, t) for t in (np.uint64, np.int64, np.int64, np.int64))
+    start = 0
+    for row in zip(*[table[name] for name in ("keys", "positions", "owner", "mark", "runs")], strict=True):
+        packed, steps, owner, mark, runs = (value.as_buffer() for value in row)
+        end = start + len(packed) // width
+        runs = np.frombuffer(runs, "<i4")
+        keys[start:end] = unpack_keys(packed, width)
+        np.cumsum(np.frombuffer(steps, "<i4"), dtype=np.int64, out=positions[start:end])
+        owners[start:end] = np.repeat(np.frombuffer(owner, "<i8"), runs)
+        marks[start:end] = np.repeat(np.frombuffer(mark, "<i8"), runs)
+        start = end
     return keys, positions, owners, marks
 
 
@@ -118,7 +124,11 @@ def to_owners(owners: np.ndarray, marks: np.ndarray, keys: np.ndarray, positions
     order = np.lexsort((marks, owners))
     owners, marks = owners[order], marks[order]
     fragment = mix(owners.view(np.uint64)) % np.uint64(fragments)
-    return pa.Table.from_batches([_dealt(fragment, keys[order].view(np.uint64), positions[order], owners, marks, 8)])
+    element = np.arange(len(order), dtype=np.int32)
+    same = (owners[1:] == owners[:-1]) & (marks[1:] == marks[:-1])
+    element[1:][same] = 0
+    np.maximum.accumulate(element, out=element)
+    return pa.Table.from_batches([_dealt(fragment, keys[order].view(np.uint64), positions[order], element, owners, marks, 8)])
 
 
 def _by_owner(table: pa.Table) -> pa.Table:

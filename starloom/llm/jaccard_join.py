@@ -83,10 +83,11 @@ def _packed_sets(n: int, count: int):
 def _shared_grams(table: pa.Table, count: int) -> pa.Table:
     """For the classes: the fragment's n-grams that other classes have too, and
     in how many classes each occurs."""
-    keys, _, classes, sizes = fragments.unpack(table, _WIDTH)
     number = np.uint64(table["fragment"][0].as_py())
-    order, _ = fragments.shared_groups(keys)
-    keys, classes, sizes = keys[order], classes[order], sizes[order]
+    entries = fragments.unpack(table, _WIDTH)
+    order, _ = fragments.shared_groups(entries[0])
+    keys, classes, sizes = (entries[k][order] for k in (0, 2, 3))
+    del entries
     # Documents of one class bring the same n-grams; they count once.
     order = np.lexsort((classes, keys))
     keys, classes, sizes = keys[order], classes[order], sizes[order]
