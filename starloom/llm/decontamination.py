@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from starloom.llm.tasks import give_back_memory, text_and_place
 from starloom.llm.words import text_values
 
 #: Benchmark text held by one automaton. A larger benchmark is cut into
@@ -108,24 +109,26 @@ def _judge(text: bytes, hit: np.ndarray, items: set[str | None], share: int) ->
     }
 
 
-def _judged(blocks: list[Broadcast], window: int, share: int, kind: pa.DataType):
+def _judged(blocks: list[Broadcast], window: int, share: int, kind: pa.DataType, place: int = -1):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         for batch in batches:
-            texts = [text or b"" for text in text_values(batch.column(batch.num_columns - 1))]
+            # Texts are copied out of the batch one at a time, never all at once.
+            texts = batch.column(place)
             hits: list[np.ndarray] = []
-            items: list[set[str | None]] = [set() for _ in texts]
+            items: list[set[str | None]] = [set() for _ in range(len(texts))]
             # Each block's automaton is read by all texts before the next one is
             # built, so a batch builds none of them twice.
             for block in blocks:
                 automaton = _automaton(block, window)
-                for k, text in enumerate(texts):
-                    words = words_of(text)
+                for k, text in enumerate(text_values(texts)):
+                    words = words_of(text or b"")
                     if k == len(hits):
                         hits.append(np.zeros(len(words), bool))
                     for start, end, found in automaton.matches(words):
                         hits[k][start:end] = True
                         items[k] |= found
-            found = [_judge(text, hit, named, share) for text, hit, named in zip(texts, hits, items, strict=True)]
+            found = [_judge(text or b"", hit, named, share) for text, hit, named in zip(text_values(texts), hits, items, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, kind)], names=batch.schema.names)
 
     return run
@@ -156,5 +159,6 @@ def find_benchmark_text(
     kept = documents.drop(out)
     schema = kept.select("*", F.lit(None).cast(_RESULT).alias(out)).schema
     kind = to_arrow_type(schema[out].dataType)
-    return kept.withColumn(out, F.col("text").cast("string")).mapInArrow(_judged(blocks, window, share, kind), schema)
+    sent, place = text_and_place(kept, out)
+    return sent.mapInArrow(_judged(blocks, window, share, kind, place), schema)
 

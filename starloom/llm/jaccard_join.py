@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import fragments
 from starloom.llm.joins import join_decisions
+from starloom.llm.tasks import give_back_memory
 from starloom.llm.words import mix, ngram_hashes, text_values, word_hashes
 from starloom.operators.graph import connected_components
 from starloom.session import shared_dir
@@ -55,6 +56,7 @@ def _class_id(grams: np.ndarray) -> int:
 
 def _profiles(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         for batch in batches:
             sets = [shingle_set(text, n) for text in text_values(batch["text"])]
             classes = pa.array([_class_id(s) if len(s) else None for s in sets], pa.int64())
@@ -68,6 +70,8 @@ def _profiles(n: int):
 
 def _packed_sets(n: int, count: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
+
         def sets():
             for batch in batches:
                 for text in text_values(batch["text"]):

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starloom.llm.tasks import give_back_memory
 from starloom.session import run_folder, shared_dir
 
 END_ID = 0
@@ -103,12 +104,13 @@ class _Encoder:
         ends = np.frombuffer(ids.buffers()[1], np.int32)[: len(ids) + 1] // 4
         return np.frombuffer(ids.buffers()[2], "<u4")[: ends[-1]], np.diff(ends[np.searchsorted(cuts, offsets)])
 
-    def batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each has."""
+    def batches(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The ids of some texts in a row after another: the first text's place,
+        the ids, and how many each text has."""
         sizes = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES
         cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
-        found = [self._together(texts.slice(a, b - a)) for a, b in zip(cuts, cuts[1:], strict=False)]
-        return np.concatenate([ids for ids, _ in found]), np.concatenate([counts for _, counts in found])
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            yield a, *self._together(texts.slice(a, b - a))
 
 
 @lru_cache(maxsize=1)
@@ -118,21 +120,23 @@ def _encoder(path: str) -> _Encoder:
 
 def token_counts(texts: list[str], tokenizer: str) -> list[int]:
     """How many ids each text has in the token files, without the end."""
-    return _encoder(tokenizer).batch(pa.array(texts, pa.string()))[1].tolist()
+    return [count for _, _, counts in _encoder(tokenizer).batches(pa.array(texts, pa.string())) for count in counts.tolist()]
 
 
 def _encoded(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in batches:
-            ids, counts = _encoder(path).batch(batch["text"])
-            ends = np.cumsum(counts)
-            values = np.insert(ids, ends, END_ID).view("<i4")
-            offsets = np.append(0, ends + np.arange(1, len(ends) + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            places = pa.array(np.arange(written, written + len(batch)))
-            written += len(batch)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["shard"], places, lists], names=["doc_id", "shard", "place", "ids"])
+            give_back_memory()
+            for first, ids, counts in _encoder(path).batches(batch["text"]):
+                ends = np.cumsum(counts)
+                values = np.insert(ids, ends, END_ID).view("<i4")
+                offsets = np.append(0, ends + np.arange(1, len(ends) + 1)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+                places = pa.array(np.arange(written, written + len(counts)))
+                written += len(counts)
+                doc_ids, shards = (batch[name].slice(first, len(counts)) for name in ("doc_id", "shard"))
+                yield pa.RecordBatch.from_arrays([doc_ids, shards, places, lists], names=["doc_id", "shard", "place", "ids"])
 
     return run
 

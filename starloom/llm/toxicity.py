@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.deobfuscation import Decoder, trigram_model
+from starloom.llm.tasks import give_back_memory, text_and_place
 from starloom.llm.words import text_values
 from starloom.session import shared_dir
 
@@ -176,11 +177,12 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(trigrams.value, _weights(found, (0, 1)), coefficients)
 
 
-def _scored(model: Broadcast):
+def _scored(model: Broadcast, place: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         reader = _weigher(model.value.trigrams, model.value.weights)
         for batch in batches:
-            heaviest = np.array([_top(reader, text) for text in text_values(batch.column(batch.num_columns - 1))]).reshape(-1, _HEAVIEST)
+            heaviest = np.array([_top(reader, text) for text in text_values(batch.column(place))]).reshape(-1, _HEAVIEST)
             chance = 1 / (1 + np.exp(-np.clip(heaviest @ model.value.coefficients[1:] + model.value.coefficients[0], -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(chance, pa.float64())], names=batch.schema.names)
 
@@ -194,4 +196,5 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, out: str = "toxici
     shared = documents.sparkSession.sparkContext.broadcast(model)
     kept = documents.drop(out)
     schema = kept.withColumn(out, F.lit(0.0)).schema
-    return kept.withColumn(out, F.col("text").cast("string")).mapInArrow(_scored(shared), schema)
+    sent, place = text_and_place(kept, out)
+    return sent.mapInArrow(_scored(shared, place), schema)

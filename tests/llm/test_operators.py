@@ -11,6 +11,7 @@ import random
 import re
 import struct
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -154,6 +155,19 @@ def test_each_benchmark_block_is_built_once_a_batch(monkeypatch):
         assert row["n_hit"] == len({word for j in items for word in (j, j + 1)})
 
 
+def test_texts_of_a_batch_are_searched_one_at_a_time():
+    kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64())])
+    batch = pa.RecordBatch.from_pydict({"text": ["river " + "lamp" * 5_000] * 500})
+    tracemalloc.start()
+    try:
+        (found,) = decontamination._judged([_Block("a", "river")], 13, 20, kind)(iter([batch]))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.column(0).to_pylist() == [{"n_words": 2, "n_hit": 1}] * 500
+    assert most < batch.nbytes / 4
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, documents, rows, scratch_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
